@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The run stamp: exactly the 14 digits that end a file's base name before ".json".
-STAMP_PATTERN = r"[0-9]{14}(?=\.json$)"
+# The run stamp: the 14 digits that end a file's base name before ".json".
+STAMP_PATTERN = r"([0-9]{14})\.json$"
 STAMP_FORMAT = "yyyyMMddHHmmss"
 DATE_PREFIX_FORMAT = "yyyy/MM/dd/"
 
@@ -27,8 +27,8 @@ def run_stamp(path: Column | str) -> Column:
     Only the 14 digits directly before a trailing ``.json`` of the base name
     count; digits in parent folders (``backfill_<digits>/``) are ignored.
     """
-    path = F.col(path) if isinstance(path, str) else path
-    return F.regexp_substr(_base(path), F.lit(STAMP_PATTERN))
+    name = _base(F.col(path) if isinstance(path, str) else path)
+    return F.when(name.rlike(STAMP_PATTERN), F.regexp_extract(name, STAMP_PATTERN, 1))
 
 
 def _part(stamp: Column, start: int, length: int) -> Column:

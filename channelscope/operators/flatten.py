@@ -67,16 +67,24 @@ def published_time(value: Column, dtype: T.DataType) -> Column:
     return utc_wall_time(value)
 
 
-def with_run_time(pages: DataFrame, strict: bool = False) -> DataFrame:
-    """Add ``datetime``, the run time of each page, from its file name.
+def run_time(pages: DataFrame, strict: bool = False) -> Column:
+    """The run time of each page, from its file name (pages from a stream carry it).
 
-    Pages from a stream already carry it. With ``strict`` an impossible stamp
-    fails the job instead of giving NULL.
+    With ``strict`` an impossible stamp fails the job instead of giving NULL.
+    Used inside the projection that also extracts the item fields, so that
+    nested-schema pruning still reaches the scan.
     """
     if "datetime" in pages.columns:
-        return pages
+        return F.col("datetime")
     parse = stamp_time_strict if strict else stamp_time
-    return pages.withColumn("datetime", parse(run_stamp(F.col("path"))))
+    return parse(run_stamp(F.col("path")))
+
+
+def with_run_time(pages: DataFrame, strict: bool = False) -> DataFrame:
+    """Pages with ``datetime``, the run time from each file name."""
+    if "datetime" in pages.columns:
+        return pages
+    return pages.withColumn("datetime", run_time(pages, strict))
 
 
 def _project(pages: DataFrame, fields: dict[str, str], keep: list[str]) -> DataFrame:
@@ -90,9 +98,17 @@ def _project(pages: DataFrame, fields: dict[str, str], keep: list[str]) -> DataF
     return pages.select(*keep, *columns)
 
 
-def _flatten(pages: DataFrame, fields: dict[str, str], keep: list[str]) -> DataFrame:
-    arrays = [F.col(f"items.{field}").alias(name) for name, field in fields.items()]
-    rows = pages.select(*keep, F.inline(F.arrays_zip(*arrays)))
+def flatten_items(pages: DataFrame, fields: dict[str, str], keep: list[str] | dict[str, Column]) -> DataFrame:
+    """One row per item with the given ``{output column: item field}`` and page-level ``keep`` columns."""
+    keep = {k: F.col(k) for k in keep} if isinstance(keep, list) else keep
+    # Page-level columns and field arrays are selected in one projection of their
+    # own, below the generator, where nested-schema pruning can see them and
+    # narrow the scan to exactly these fields.
+    arrays = pages.select(
+        *[c.alias(k) for k, c in keep.items()],
+        *[F.col(f"items.{field}").alias(name) for name, field in fields.items()],
+    )
+    rows = arrays.select(*keep, F.inline(F.arrays_zip(*[F.col(name) for name in fields])))
     if "published_at" in fields:
         dtype = _field_type(pages, fields["published_at"])
         rows = rows.withColumn("published_at", published_time(F.col("published_at"), dtype))
@@ -121,29 +137,29 @@ def project_channel_dim(pages: DataFrame) -> DataFrame:
     return _project(pages, fields, ["path"])
 
 
-def flatten_video_dim(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def flatten_video_dim(pages: DataFrame, keep: list[str] | dict[str, Column] | None = None) -> DataFrame:
     """One row per listed video: ``video_id``, ``channel_id``, ``published_at``, ``title``."""
-    return _flatten(pages, VIDEO_DIM_FIELDS, keep or [])
+    return flatten_items(pages, VIDEO_DIM_FIELDS, keep or [])
 
 
-def flatten_video_fact(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def flatten_video_fact(pages: DataFrame, keep: list[str] | dict[str, Column] | None = None) -> DataFrame:
     """One row per listed video with its four counters still as text."""
-    return _flatten(pages, VIDEO_FACT_FIELDS, keep or [])
+    return flatten_items(pages, VIDEO_FACT_FIELDS, keep or [])
 
 
-def flatten_channel_fact(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def flatten_channel_fact(pages: DataFrame, keep: list[str] | dict[str, Column] | None = None) -> DataFrame:
     """One row per channel item with three counters as text and the branding title."""
-    return _flatten(pages, CHANNEL_FACT_FIELDS, keep or [])
+    return flatten_items(pages, CHANNEL_FACT_FIELDS, keep or [])
 
 
-def flatten_channel_dim(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def flatten_channel_dim(pages: DataFrame, keep: list[str] | dict[str, Column] | None = None) -> DataFrame:
     """One row per channel item: ``channel_id``, ``channel_title``, ``description``."""
-    return _flatten(pages, CHANNEL_DIM_FIELDS, keep or [])
+    return flatten_items(pages, CHANNEL_DIM_FIELDS, keep or [])
 
 
 def build_video_fact(pages: DataFrame) -> DataFrame:
     """Video fact rows: one per item, counters as BIGINT, ``datetime`` from the file name."""
-    rows = flatten_video_fact(with_run_time(pages), keep=["datetime"])
+    rows = flatten_items(pages, VIDEO_FACT_FIELDS, {"datetime": run_time(pages)})
     return rows.select(
         "video_id",
         *[to_count(F.col(c)).alias(c) for c in VIDEO_FACT_FIELDS if c != "video_id"],
@@ -157,7 +173,7 @@ def build_channel_fact(pages: DataFrame) -> DataFrame:
     A subscriber count the channel hides is NULL.
     """
     fields = dict(CHANNEL_FACT_FIELDS, hidden="statistics.hiddenSubscriberCount")
-    rows = _flatten(with_run_time(pages), fields, ["datetime"])
+    rows = flatten_items(pages, fields, {"datetime": run_time(pages)})
     subscribers = F.when(~F.coalesce(F.col("hidden"), F.lit(False)), to_count(F.col("subscriber_count")))
     return rows.select(
         "channel_id",
@@ -174,7 +190,7 @@ def video_items(pages: DataFrame) -> DataFrame:
 
     Columns: ``video_id``, ``channel_id``, ``published_at``, ``title``, ``datetime``.
     """
-    return flatten_video_dim(with_run_time(pages), keep=["datetime"])
+    return flatten_items(pages, VIDEO_DIM_FIELDS, {"datetime": run_time(pages)})
 
 
 def channel_items(pages: DataFrame) -> DataFrame:
@@ -182,5 +198,5 @@ def channel_items(pages: DataFrame) -> DataFrame:
 
     Columns: ``channel_id``, ``channel_title``, ``channel_description``, ``datetime``.
     """
-    rows = flatten_channel_dim(with_run_time(pages), keep=["datetime"])
+    rows = flatten_items(pages, CHANNEL_DIM_FIELDS, {"datetime": run_time(pages)})
     return rows.withColumnRenamed("description", "channel_description")

@@ -120,6 +120,16 @@ def top_per_channel(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFra
     return top.select("video_id", "datetime", "channel_id", "views_count", "ranking")
 
 
+def top_viewed_report(videos_fact: DataFrame, videos_dim: DataFrame, channels_dim: DataFrame) -> DataFrame:
+    """The most-viewed report over any keyed facts and latest-row dimensions."""
+    enriched = star.join_video_fact_dim(videos_fact, videos_dim)
+    top = ranking.top_within(enriched, "channel_id", "views_count", k=1)
+    titled = top.join(channels_dim.select("channel_id", "channel_title"), "channel_id", "left")
+    return titled.select(
+        F.col("title").alias("video_title"), "published_at", "views_count", "channel_title"
+    )
+
+
 def top_viewed_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel, the most-viewed video snapshots across all snapshots.
 
@@ -128,12 +138,7 @@ def top_viewed_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshots appears once per snapshot.
     """
     s = star_tables(spark, tables_dir)
-    enriched = star.join_video_fact_dim(s.videos_fact, s.videos_dim)
-    top = ranking.top_within(enriched, "channel_id", "views_count", k=1)
-    titled = top.join(s.channels_dim.select("channel_id", "channel_title"), "channel_id", "left")
-    return titled.select(
-        F.col("title").alias("video_title"), "published_at", "views_count", "channel_title"
-    )
+    return top_viewed_report(s.videos_fact, s.videos_dim, s.channels_dim)
 
 
 _RANKED_SQL = (
