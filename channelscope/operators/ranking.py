@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelscope.session import stage
+
 _BOUNDS = "_range_bounds"
 _RANGE = "_value_range"
 _OFFSET = "_rows_before"
@@ -57,6 +59,7 @@ def position_within(
     nulls_high: bool = True,
     ranges: int = 32,
     accuracy: int = 10000,
+    staged: bool = True,
 ) -> DataFrame:
     """Add ``out``: the rank (or row number) of each row within its ``group``.
 
@@ -64,8 +67,12 @@ def position_within(
     the row by ``value``; ties share a rank and leave a gap.
     ``method='row_number'``: position by ``value`` then ``tie_break``.
     All rows with a NULL group form one group. See the module notes for how
-    large groups are split.
+    large groups are split. The input is read three times (split points,
+    range counts, ranking), so with ``staged`` it is first written once to the
+    shared folder instead of being recomputed for each read.
     """
+    if staged:
+        df = stage(df, "rank_input")
     g = F.col(group)
     fractions = [i / ranges for i in range(1, ranges)]
     bounds = df.groupBy(group).agg(F.percentile_approx(value, fractions, accuracy).alias(_BOUNDS))
@@ -124,16 +131,19 @@ def top_within(
     return df.withColumn(out, F.rank().over(w)).where(F.col(out) <= k)
 
 
-def top_overall(df: DataFrame, value: str, k: int, out: str = "ranking") -> DataFrame:
+def top_overall(df: DataFrame, value: str, k: int, out: str = "ranking", staged: bool = True) -> DataFrame:
     """Rows with a non-NULL ``value`` among the top ``k`` overall, ties kept.
 
     ``ranking`` = 1 + number of rows with a greater value. Row ``k`` of the
     descending order sets a threshold (a distributed top-k: each partition
     sends at most ``k`` values). Every row at or above the threshold has rank
     at most ``k``, and at most ``k`` distinct values lie there, so the ranks
-    come from a per-value count of at most ``k`` rows, broadcast back.
+    come from a per-value count of at most ``k`` rows, broadcast back. The
+    input is read twice, so with ``staged`` it is written once first.
     """
     present = df.where(F.col(value).isNotNull())
+    if staged:
+        present = stage(present, "top_input")
     threshold = present.select(value).orderBy(F.col(value).desc()).limit(k).agg(F.min(value).alias("_threshold"))
     kept = present.join(F.broadcast(threshold), F.col(value) >= F.col("_threshold"), "inner").drop("_threshold")
     per_value = kept.groupBy(value).count()

@@ -205,7 +205,9 @@ def publish_raw_zone(spark: SparkSession, tables_dir: str, zone_dir: str | None
     use_utc(spark)
     zone_dir = zone_dir or new_work_dir(spark, "raw_zone")
     records = tables.landing_files(spark, tables_dir)
-    dated = records.withColumn("snapshot_date", F.to_date(stamp_time(run_stamp(F.col("path")))))
+    dated = records.withColumn("snapshot_date", F.to_date(stamp_time(run_stamp(F.col("path"))))).hint(
+        "rebalance", "snapshot_date"
+    )
     (
         dated.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -231,7 +233,9 @@ def publish_processed_zone(spark: SparkSession, tables_dir: str, zone_dir: str |
     result = None
     for table, (folder, header) in EXPORTS.items():
         columns = T.StructType.fromDDL(TABLE_SCHEMAS[table]).fieldNames()
-        rows = built[table].select(*columns, F.to_date("datetime").alias("snapshot_date"))
+        rows = built[table].select(*columns, F.to_date("datetime").alias("snapshot_date")).hint(
+            "rebalance", "snapshot_date"
+        )
         path = f"{zone_dir}/{folder}"
         files.write_csv(rows, path, header_names=header, partition_by=["snapshot_date"], dynamic=True)
         schema = T.StructType.fromDDL(TABLE_SCHEMAS[table]).add("snapshot_date", T.DateType())

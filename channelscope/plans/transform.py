@@ -75,6 +75,17 @@ def plain_tables(video_pages: DataFrame, channel_pages: DataFrame) -> dict[str,
     }
 
 
+def by_date(rows: DataFrame) -> DataFrame:
+    """Rows with ``snapshot_date``, rebalanced by it for a date-partitioned write.
+
+    Without this, every task writes one file per date it holds, so a rebuild of
+    the whole archive would write tasks x dates small files. The rebalance lets
+    adaptive execution size the write partitions: small dates are coalesced and
+    a heavy date is split into several files.
+    """
+    return rows.withColumn("snapshot_date", F.to_date("datetime")).hint("rebalance", "snapshot_date")
+
+
 def write_tables(
     video_pages: DataFrame, channel_pages: DataFrame, out_dir: str, mode: str = "overwrite"
 ) -> dict[str, str]:
@@ -94,8 +105,7 @@ def write_tables(
         try:
             fact_path, dim_path = f"{out_dir}/{entity}_fact", f"{out_dir}/{entity}_dim"
             (
-                facts_of(items)
-                .withColumn("snapshot_date", F.to_date("datetime"))
+                by_date(facts_of(items))
                 .write.mode(mode)
                 .partitionBy("snapshot_date")
                 .parquet(fact_path)
@@ -214,7 +224,7 @@ def publish_snapshot(batch: dict[str, DataFrame], warehouse_dir: str) -> None:
     """
     for name, rows in batch.items():
         (
-            rows.withColumn("snapshot_date", F.to_date("datetime"))
+            by_date(rows)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date")

@@ -58,7 +58,7 @@ def merge_keyed_partitions(
         old = existing.join(touched, existing[PARTITION].eqNullSafe(touched["_touched"]), "left_semi")
         incoming = greatest_per_key(old.select(*columns, PARTITION).unionByName(incoming.select(*columns, PARTITION)),
                                     keys, [*order, PARTITION])
-    merged = incoming.select(*columns, PARTITION).checkpoint(eager=True)
+    merged = incoming.select(*columns, PARTITION).checkpoint(eager=True).hint("rebalance", PARTITION)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
