@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelscope import schemas
 from channelscope.functions.counters import to_count
 from channelscope.operators import checks, flatten, keyed
 from channelscope.plans.star import star_tables
@@ -25,6 +26,13 @@ from channelscope.session import new_work_dir, use_utc
 from channelscope.sources import tables
 
 TABLE_NAMES = ("videos_fact", "videos_dim", "channels_fact", "channels_dim")
+# Schemas of the tables as written: facts carry their snapshot-date partition column.
+WRITTEN_SCHEMAS = {
+    "videos_fact": f"{schemas.VIDEOS_FACT}, snapshot_date DATE",
+    "videos_dim": schemas.VIDEOS_DIM,
+    "channels_fact": f"{schemas.CHANNELS_FACT}, snapshot_date DATE",
+    "channels_dim": schemas.CHANNELS_DIM,
+}
 # The run date a daily rebuild takes when none is given.
 DEFAULT_RUN_DATE = "2026-11-15"
 
@@ -126,7 +134,7 @@ def transform_landing(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or new_work_dir(spark, "transform")
     paths = write_tables(tables.video_pages(spark, tables_dir), tables.channel_pages(spark, tables_dir), out_dir)
     counts = [
-        spark.read.parquet(paths[name]).groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
+        spark.read.schema(WRITTEN_SCHEMAS[name]).parquet(paths[name]).groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
         for name in TABLE_NAMES
     ]
     result = counts[0]
@@ -248,7 +256,8 @@ def daily_snapshot(
     )
     publish_snapshot(batch, warehouse_dir)
     return (
-        spark.read.parquet(f"{warehouse_dir}/videos_fact")
+        spark.read.schema(f"{schemas.VIDEOS_FACT}, snapshot_date DATE")
+        .parquet(f"{warehouse_dir}/videos_fact")
         .where(F.col("snapshot_date") == F.lit(day))
         .select(*VIDEO_FACT_COLUMNS)
     )

@@ -47,8 +47,13 @@ def write_csv(df: DataFrame, path: str, header_names: list[str] | None = None, m
 
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None,
              infer: bool = False) -> DataFrame:
-    """Read CSV files with a header line; with ``schema``, columns are taken by position."""
+    """Read CSV files with a header line; with ``schema``, columns are taken by position.
+
+    With ``infer``, times written by :func:`write_csv` are recognised as timestamps.
+    """
     reader = spark.read.options(**CSV_OPTIONS, **_READ_ONLY)
+    if infer:
+        reader = reader.option("timestampFormat", NTZ_FORMAT)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "true")
     elif infer:

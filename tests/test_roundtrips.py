@@ -107,3 +107,16 @@ def test_processed_zone_counts(spark, small_tables, scratch):
     per_folder = {r[0]: r[1] for r in counts.groupBy("table_folder").agg(F.sum("row_count")).collect()}
     videos = spark.read.parquet(f"{small_tables}/video_pages.parquet").select(F.sum(F.size("items"))).collect()[0][0]
     assert per_folder["video_fact"] == videos and per_folder["video_dim"] == videos
+
+
+def test_report_csv_reads_back_with_inferred_types(spark, small_tables, scratch):
+    back = exports.read_report_csv(spark, small_tables, scratch)
+    types = dict(back.dtypes)
+    assert types["published_at"] == "timestamp" and types["views_count"] == "bigint"
+    report = exports.reports.channel_video_trend(spark, small_tables)
+    expected = report.withColumn("published_at", F.col("published_at").cast("timestamp"))
+    assert bag(empty_as_null(back.collect())) == bag(empty_as_null(expected.collect()))
+
+
+def test_daily_snapshot_of_a_date_without_files(spark, small_tables, scratch):
+    assert transform.daily_snapshot(spark, small_tables, "2001-01-01", scratch).count() == 0
