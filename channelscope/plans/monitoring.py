@@ -81,3 +81,29 @@ def run_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.sum("n_items").cast("bigint").alias("video_items"),
         )
     )
+
+
+_STAMP_SQL = r"try_strptime(NULLIF(regexp_extract(path, '([0-9]{14})\.json$', 1), ''), '%Y%m%d%H%M%S')"
+LATE_LANDINGS_SQL = (
+    "SELECT path, entity, stamp_time, first_landed, "
+    "(epoch_us(first_landed) - epoch_us(stamp_time)) / 3600000000.0 AS delay_hours FROM ("
+    f"SELECT path, entity, min(landed_at) AS first_landed, timezone('UTC', {_STAMP_SQL}) AS stamp_time FROM ("
+    "SELECT path, landed_at, 'video' AS entity FROM video_pages UNION ALL "
+    "SELECT path, landed_at, 'channel' AS entity FROM channel_pages) GROUP BY path, entity) "
+    "WHERE (epoch_us(first_landed) - epoch_us(stamp_time)) / 3600000000.0 > 24"
+)
+MISSING_CHANNEL_RUNS_SQL = (
+    f"WITH d AS (SELECT DISTINCT CAST({_STAMP_SQL} AS DATE) AS run_date FROM channel_pages "
+    f"WHERE {_STAMP_SQL} IS NOT NULL), "
+    f"p AS (SELECT DISTINCT CAST({_STAMP_SQL} AS DATE) AS run_date, unnest(items).id AS channel_id FROM channel_pages) "
+    "SELECT d.run_date, r.channel_name, r.channel_id FROM d CROSS JOIN channel_registry r "
+    "WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.run_date = d.run_date AND p.channel_id = r.channel_id)"
+)
+RUN_VOLUME_SQL = (
+    f"WITH v AS (SELECT path, {_STAMP_SQL} AS datetime, count(*) AS n_rows, "
+    "arg_min(coalesce(len(items), 0), landed_at) AS n_items FROM video_pages GROUP BY path), "
+    f"c AS (SELECT DISTINCT path, {_STAMP_SQL} AS datetime FROM channel_pages), "
+    "u AS (SELECT datetime, 1 AS vf, 0 AS cf, n_rows, n_items FROM v UNION ALL SELECT datetime, 0, 1, 0, 0 FROM c) "
+    "SELECT datetime, CAST(sum(vf) AS BIGINT) AS video_files, CAST(sum(cf) AS BIGINT) AS channel_files, "
+    "CAST(sum(n_rows) AS BIGINT) AS video_rows, CAST(sum(n_items) AS BIGINT) AS video_items FROM u GROUP BY datetime"
+)

@@ -11,6 +11,7 @@ from channelscope.functions.names import raw_object_name as object_name_of
 from channelscope.functions.stamps import date_prefix, format_stamp, run_stamp, stamp_time_strict
 from channelscope.functions.stamps import lookback_cutoff as cutoff_of
 from channelscope.operators import flatten
+from channelscope.plans.star_sql import star_sql
 from channelscope.session import use_utc
 from channelscope.sources import tables
 
@@ -126,3 +127,17 @@ def preview_pages(spark: SparkSession, tables_dir: str, rows: int = 30) -> DataF
         .orderBy("path", "landed_at")
         .limit(rows)
     )
+
+
+FLATTEN_VIDEO_DIM_SQL = star_sql("SELECT video_id, channel_id, published_at, title FROM vd_items")
+FLATTEN_VIDEO_FACT_SQL = star_sql(
+    "SELECT it.id AS video_id, it.statistics.viewCount AS views_count, it.statistics.likeCount AS likes_count, "
+    "it.statistics.commentCount AS comments_count, it.statistics.favoriteCount AS favourite_count FROM vp_items"
+)
+FLATTEN_CHANNEL_FACT_SQL = star_sql(
+    "SELECT it.id AS channel_id, it.statistics.viewCount AS view_count, it.statistics.subscriberCount AS subscriber_count, "
+    "it.statistics.videoCount AS video_count, it.brandingSettings.channel.title AS title FROM cp_items"
+)
+FLATTEN_CHANNEL_DIM_SQL = star_sql("SELECT channel_id, channel_title, channel_description AS description FROM cd_items")
+BUILD_VIDEO_FACT_SQL = star_sql("SELECT * FROM vf_bag")
+BUILD_CHANNEL_FACT_SQL = star_sql("SELECT * FROM cf_bag")

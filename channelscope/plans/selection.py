@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from channelscope.operators import flatten, keyed, ranking
 from channelscope.plans.star import star_tables
+from channelscope.plans.star_sql import star_sql
 from channelscope.session import use_utc
 from channelscope.sources import tables
 
@@ -98,3 +99,32 @@ def lookup_video_details(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(stats, "video_id", "left")
         .select("channel_id", "page", "video_id", "title", "views_count", "likes_count", "comments_count")
     )
+
+
+_KIND_LATEST_SQL = (
+    ", kind_items AS (SELECT it.id AS video_id, it.snippet.channelId AS channel_id, "
+    "timezone('UTC', it.snippet.publishedAt) AS published_at, it.snippet.title AS title, datetime "
+    "FROM vp_items WHERE it.kind = 'vp#video' AND it.id IS NOT NULL), "
+    "registered AS (SELECT channel_id, video_id, published_at FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY datetime DESC NULLS LAST, title DESC NULLS LAST, "
+    "channel_id DESC NULLS LAST, published_at DESC NULLS LAST) AS rn FROM kind_items) "
+    "WHERE rn = 1 AND channel_id IN (SELECT channel_id FROM channel_registry)), "
+    "recent AS (SELECT * FROM registered WHERE published_at >= TIMESTAMP '2026-12-01 06:00:00' - INTERVAL 365 DAY), "
+    "paged AS (SELECT channel_id, video_id, published_at, CAST(pos AS INTEGER) AS pos, "
+    "CAST((pos - 1) // 50 + 1 AS INTEGER) AS page FROM (SELECT *, row_number() OVER (PARTITION BY channel_id "
+    "ORDER BY published_at DESC, video_id ASC) AS pos FROM recent)) "
+)
+TRACKED_CHANNELS_SQL = star_sql(
+    "SELECT r.channel_name, r.channel_id, d.channel_title FROM channel_registry r JOIN channels_dim d ON r.channel_id = d.channel_id"
+)
+VIDEOS_OF_CHANNELS_SQL = star_sql(_KIND_LATEST_SQL + "SELECT * FROM registered")
+PUBLISHED_WITHIN_SQL = star_sql(_KIND_LATEST_SQL + "SELECT * FROM recent")
+PAGE_NEWEST_FIRST_SQL = star_sql(_KIND_LATEST_SQL + "SELECT * FROM paged")
+BATCH_VIDEO_IDS_SQL = star_sql(
+    _KIND_LATEST_SQL + "SELECT channel_id, page, string_agg(video_id, ',' ORDER BY pos) AS video_ids, "
+    "CAST(count(*) AS INTEGER) AS n_videos FROM paged GROUP BY channel_id, page"
+)
+LOOKUP_VIDEO_DETAILS_SQL = star_sql(
+    _KIND_LATEST_SQL + "SELECT p.channel_id, p.page, p.video_id, d.title, s.views_count, s.likes_count, s.comments_count "
+    "FROM paged p JOIN videos_dim d ON p.video_id = d.video_id LEFT JOIN video_stats s ON p.video_id = s.video_id"
+)

@@ -262,3 +262,25 @@ def daily_snapshot(
         .select(*VIDEO_FACT_COLUMNS)
     )
 
+
+
+CHECK_COLUMNS_SQL = star_sql(
+    "SELECT 'videos_fact' AS table_name, 'video_id' AS column_name, 'not_null' AS rule, count_if(video_id IS NULL) AS violations FROM videos_fact UNION ALL "
+    "SELECT 'videos_fact', 'video_id', 'max_bytes', count_if(octet_length(encode(video_id)) > 11) FROM videos_fact UNION ALL "
+    "SELECT 'videos_fact', 'views_count', 'int32', count_if(views_count NOT BETWEEN -2147483648 AND 2147483647) FROM videos_fact UNION ALL "
+    "SELECT 'videos_fact', 'likes_count', 'int32', count_if(likes_count NOT BETWEEN -2147483648 AND 2147483647) FROM videos_fact UNION ALL "
+    "SELECT 'videos_fact', 'comments_count', 'int32', count_if(comments_count NOT BETWEEN -2147483648 AND 2147483647) FROM videos_fact UNION ALL "
+    "SELECT 'videos_fact', 'favourite_count', 'int32', count_if(favourite_count NOT BETWEEN -2147483648 AND 2147483647) FROM videos_fact UNION ALL "
+    "SELECT 'videos_dim', 'video_id', 'not_null', count_if(video_id IS NULL) FROM videos_dim UNION ALL "
+    "SELECT 'videos_dim', 'video_id', 'max_bytes', count_if(octet_length(encode(video_id)) > 11) FROM videos_dim UNION ALL "
+    "SELECT 'videos_dim', 'channel_id', 'max_bytes', count_if(octet_length(encode(channel_id)) > 24) FROM videos_dim UNION ALL "
+    "SELECT 'videos_dim', 'title', 'max_bytes', count_if(octet_length(encode(title)) > 255) FROM videos_dim UNION ALL "
+    "SELECT 'channels_fact', 'channel_id', 'max_bytes', count_if(octet_length(encode(channel_id)) > 24) FROM channels_fact UNION ALL "
+    "SELECT 'channels_fact', 'view_count', 'int32', count_if(view_count NOT BETWEEN -2147483648 AND 2147483647) FROM channels_fact UNION ALL "
+    "SELECT 'channels_fact', 'subscriber_count', 'int32', count_if(subscriber_count NOT BETWEEN -2147483648 AND 2147483647) FROM channels_fact UNION ALL "
+    "SELECT 'channels_fact', 'video_count', 'int32', count_if(video_count NOT BETWEEN -2147483648 AND 2147483647) FROM channels_fact UNION ALL "
+    "SELECT 'channels_fact', 'title', 'max_bytes', count_if(octet_length(encode(title)) > 255) FROM channels_fact UNION ALL "
+    "SELECT 'channels_dim', 'channel_id', 'not_null', count_if(channel_id IS NULL) FROM channels_dim UNION ALL "
+    "SELECT 'channels_dim', 'channel_id', 'max_bytes', count_if(octet_length(encode(channel_id)) > 24) FROM channels_dim UNION ALL "
+    "SELECT 'channels_dim', 'channel_title', 'max_bytes', count_if(octet_length(encode(channel_title)) > 255) FROM channels_dim"
+)

@@ -6,7 +6,7 @@ import pytest
 from conftest import duck_for
 from helpers import bag
 
-from channelscope.plans import metrics, reports, transform
+from channelscope.plans import metrics, monitoring, pages, reports, selection, transform
 
 CASES = [
     (reports, "keyed_video_fact"),
@@ -35,6 +35,22 @@ CASES = [
     (metrics, "stamped_channel_dim"),
     (transform, "check_primary_keys"),
     (transform, "check_foreign_keys"),
+    (transform, "check_columns"),
+    (pages, "flatten_video_dim"),
+    (pages, "flatten_video_fact"),
+    (pages, "flatten_channel_fact"),
+    (pages, "flatten_channel_dim"),
+    (pages, "build_video_fact"),
+    (pages, "build_channel_fact"),
+    (selection, "tracked_channels"),
+    (selection, "videos_of_channels"),
+    (selection, "published_within"),
+    (selection, "page_newest_first"),
+    (selection, "batch_video_ids"),
+    (selection, "lookup_video_details"),
+    (monitoring, "late_landings"),
+    (monitoring, "missing_channel_runs"),
+    (monitoring, "run_volume"),
 ]
 
 
