@@ -85,3 +85,28 @@ def merge_latest_rows(
     if existing is not None:
         incoming = greatest_per_key(existing.select(key, *order).unionByName(incoming), [key], order)
     incoming.checkpoint(eager=True).write.mode("overwrite").parquet(table_dir)
+
+
+def create_star_schema(spark: SparkSession, database: str, location: str) -> list[str]:
+    """Create the namespace and the four typed star tables if they do not exist.
+
+    Tables are Parquet under ``location``; facts are partitioned by snapshot
+    date. Parquet tables accept no NOT NULL or key constraints, so those rules
+    are checked by the ``check_*`` jobs instead. Returns the table names.
+    """
+    from channelscope import schemas
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    tables = {
+        "channels_dim": (schemas.CHANNELS_DIM, None),
+        "channels_fact": (f"{schemas.CHANNELS_FACT}, {PARTITION} DATE", PARTITION),
+        "videos_dim": (schemas.VIDEOS_DIM, None),
+        "videos_fact": (f"{schemas.VIDEOS_FACT}, {PARTITION} DATE", PARTITION),
+    }
+    for name, (ddl, partition) in tables.items():
+        partitioned = f" PARTITIONED BY ({partition})" if partition else ""
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({ddl}) USING parquet{partitioned} "
+            f"LOCATION '{location}/{name}'"
+        )
+    return [f"{database}.{name}" for name in tables]

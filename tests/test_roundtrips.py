@@ -120,3 +120,13 @@ def test_report_csv_reads_back_with_inferred_types(spark, small_tables, scratch)
 
 def test_daily_snapshot_of_a_date_without_files(spark, small_tables, scratch):
     assert transform.daily_snapshot(spark, small_tables, "2001-01-01", scratch).count() == 0
+
+
+def test_star_schema_tables_are_created_once(spark, scratch):
+    from channelscope.sources.warehouse import create_star_schema
+
+    names = create_star_schema(spark, "star_probe", f"{scratch}/star")
+    assert create_star_schema(spark, "star_probe", f"{scratch}/star") == names
+    types = dict(spark.table("star_probe.videos_fact").dtypes)
+    assert types["views_count"] == "bigint" and types["datetime"] == "timestamp_ntz"
+    assert spark.table("star_probe.channels_dim").columns == ["channel_id", "channel_title", "channel_description"]
