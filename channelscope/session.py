@@ -46,7 +46,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     For operators that read their input more than once: without it every
     reference recomputes the whole input plan. The written table also cuts the
     lineage, so a lost executor costs a re-read, not a recomputation.
+
+    Results may read the table as long as the session lives. Its folder, which this
+    call made, is removed when the application ends.
     """
-    path = new_work_dir(df.sparkSession, name)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
