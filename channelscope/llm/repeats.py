@@ -175,18 +175,18 @@ def later(matches: DataFrame) -> Column:
     return F.rank().over(order) > 1
 
 
-def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text", *, length: int = 20) -> DataFrame:
+def repeated_spans(texts: DataFrame, *, length: int = 20) -> DataFrame:
     """(doc, version, spans): the stretches of words that windows starting earlier elsewhere cover.
 
-    ``version`` tells texts apart that share a key. Documents without repeats have no row.
+    ``texts`` has ``doc``, ``version`` and ``text`` as ``keyed_texts`` makes them.
+    Documents without repeats have no row.
     """
     if length <= GRAM:
         raise ValueError(f"length must be over {GRAM} words")
-    ready_for_python(df.sparkSession)
-    hashed = F.transform(words_of(F.col(text)), lambda w: F.xxhash64(w)).alias("words")
-    documents = df.select(*row_key(key, text), hashed)
+    ready_for_python(texts.sparkSession)
+    hashed = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words")
 
-    matches = documents.mapInArrow(seeds(length), MATCH)
+    matches = texts.select("doc", "version", hashed).mapInArrow(seeds(length), MATCH)
     whole = Window.partitionBy("anchor").orderBy("context", "doc", "version", "start").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
@@ -194,16 +194,21 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text", *, le
     matches = matches.withColumn("known", F.col("known") | later(matches)).where("known or partly")
 
     found = matches.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end", "known")).alias("found"))
-    closely = documents.join(found, ["doc", "version"]).mapInArrow(windows(length), MATCH)
+    with_found = texts.join(found.hint("shuffle_merge"), ["doc", "version"])
+    closely = with_found.select("doc", "version", hashed, "found").mapInArrow(windows(length), MATCH)
     closely = closely.withColumn("known", F.col("known") | later(closely)).where("known")
     return closely.groupBy("doc", "version").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def row_key(key: str, text: str) -> tuple[Column, Column]:
-    """Columns ``doc`` and ``version`` of a row; a NULL key counts as the smallest."""
-    return (
-        F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("doc"),
+NO_KEY = -(1 << 63)
+
+
+def keyed_texts(df: DataFrame, key: str, text: str) -> DataFrame:
+    """(doc, version, text): ``version`` tells texts apart that share a key; a NULL key counts as the smallest."""
+    return df.select(
+        F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc"),
         F.hash(F.coalesce(F.col(text), F.lit(""))).alias("version"),
+        F.col(text).alias("text"),
     )
 
 
@@ -232,8 +237,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", *, le
     on the input. A NULL text counts as empty. Rows that repeat a document are the
     same document and lose nothing to each other.
     """
-    spans = repeated_spans(df, key, text, length=length)
-    rows = df.select(*row_key(key, text), F.col(key).alias("key"), F.col(text).alias("text"))
+    texts = keyed_texts(df, key, text)
+    spans = repeated_spans(texts, length=length)
     cut = F.arrow_udf(without, "n_words long, n_removed long, kept string")
-    joined = rows.join(spans, ["doc", "version"], "left").select("key", cut("text", "spans").alias("result"))
-    return joined.select(F.col("key").alias(key), "result.*")
+    # Both joins deal out the same texts by the same columns, so Spark shuffles them once.
+    joined = texts.join(spans.hint("shuffle_merge"), ["doc", "version"], "left")
+    return joined.select(F.nullif("doc", F.lit(NO_KEY)).alias(key), cut("text", "spans").alias("result")).select(key, "result.*")
