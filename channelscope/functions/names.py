@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from channelscope.functions.stamps import stamp_time
 
 # Base names of page files: <handle>_video_page_<page>_<stamp>.json and <handle>_channel_<stamp>.json.
-VIDEO_PAGE_NAME = r"^(.+)_video_page_([0-9]+)_([0-9]{14})\.json$"
-CHANNEL_PAGE_NAME = r"^(.+)_channel_([0-9]{14})\.json$"
+VIDEO_PAGE_NAME = r"^(.*)_video_page_([0-9]+)_([0-9]{14})\.json$"
+CHANNEL_PAGE_NAME = r"^(.*)_channel_([0-9]{14})\.json$"
 
 # Folder names and name suffixes of the processed CSV outputs of each page kind.
 PROCESSED_OUTPUTS = {

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # The run stamp: the 14 digits that end a file's base name before ".json".
 STAMP_PATTERN = r"([0-9]{14})\.json$"
 STAMP_FORMAT = "yyyyMMddHHmmss"
+RFC_3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
 DATE_PREFIX_FORMAT = "yyyy/MM/dd/"
 
 
@@ -84,6 +85,12 @@ def utc_wall_time(ts: Column) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
 
 
+def published_wall_time(text: Column) -> Column:
+    """RFC 3339 text as UTC wall time without zone; NULL for anything else, bare dates and times included."""
+    text = F.upper(text)
+    return F.when(text.rlike(RFC_3339), utc_wall_time(text.try_cast("timestamp")))
+
+
 def format_stamp(ts: Column) -> Column:
     """A run time written as file-name stamp text, ``yyyyMMddHHmmss``."""
     return F.date_format(ts, STAMP_FORMAT)

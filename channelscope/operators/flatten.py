@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from channelscope.functions.counters import to_count
-from channelscope.functions.stamps import run_stamp, stamp_time, stamp_time_strict, utc_wall_time
+from channelscope.functions.stamps import published_wall_time, run_stamp, stamp_time, stamp_time_strict, utc_wall_time
 
 # Output column -> field of a video item.
 VIDEO_DIM_FIELDS = {
@@ -57,13 +57,13 @@ def _field_type(pages: DataFrame, field: str) -> T.DataType:
 def published_time(value: Column, dtype: T.DataType) -> Column:
     """A publish time as UTC wall time without zone.
 
-    Archived pages store an instant; parsed JSON keeps the RFC 3339 text,
-    which is read leniently (unparsable text gives NULL).
+    Archived pages store an instant; parsed JSON keeps the RFC 3339 text
+    (unparsable text gives NULL).
     """
     if isinstance(dtype, T.TimestampNTZType):
         return value
     if isinstance(dtype, T.StringType):
-        return utc_wall_time(value.try_cast("timestamp"))
+        return published_wall_time(value)
     return utc_wall_time(value)
 
 

@@ -2,19 +2,15 @@
 
 A plain ``rank() OVER (PARTITION BY channel_id ...)`` sends every row of a
 channel to one task. One channel can hold a third of all video snapshots, so a
-full ranking splits each group into value ranges first:
+full ranking deals out rows by ranges of volume instead:
 
-1. per group, approximate quantiles of the sort value (a mergeable sketch,
-   combined map-side, so the hot group never meets in one task);
-2. each row gets the index of its value range; equal values always share a
-   range, so ties are never split;
-3. rows per ``(group, range)`` are counted, and a running sum over the few
-   ranges of a group gives the number of rows ranked before each range;
-4. the window runs per ``(group, range)``: the hot group is spread over as
-   many tasks as there are ranges, and the final position is the offset of
-   the range plus the position inside it.
-
-The result is exact; only the split points are approximate.
+1. rows are range-partitioned by group and value and written once with the number
+   of their range. A large group fills many ranges, small groups share one, and
+   equal values always fall into the same range, so ties are never split;
+2. rows per ``(group, range)`` are counted, and a running sum over the ranges of a
+   group gives the number of rows ranked before each;
+3. the window runs per ``(group, range)``, and the position is the offset of the
+   range plus the position inside it.
 
 Top-k per group (``ranking <= k``) does not need a full ranking: a rank
 window followed by that filter becomes Catalyst's ``WindowGroupLimit``, which
@@ -31,15 +27,10 @@ from pyspark.sql import functions as F
 
 from channelscope.session import stage
 
-_BOUNDS = "_range_bounds"
 _RANGE = "_value_range"
 _OFFSET = "_rows_before"
 
 
-def _nulls_first(descending: bool, nulls_high: bool) -> bool:
-    return descending == nulls_high
-
-
 def sort_expr(value: str, descending: bool = True, nulls_high: bool = True) -> Column:
     """The ordering of ``value`` with NULL above (``nulls_high``) or below every value."""
     col = F.col(value)
@@ -57,9 +48,7 @@ def position_within(
     tie_break: Sequence[Column] = (),
     descending: bool = True,
     nulls_high: bool = True,
-    ranges: int = 32,
-    accuracy: int = 10000,
-    staged: bool = True,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the rank (or row number) of each row within its ``group``.
 
@@ -67,30 +56,13 @@ def position_within(
     the row by ``value``; ties share a rank and leave a gap.
     ``method='row_number'``: position by ``value`` then ``tie_break``.
     All rows with a NULL group form one group. See the module notes for how
-    large groups are split. The input is read three times (split points,
-    range counts, ranking), so with ``staged`` it is first written once to the
-    shared folder instead of being recomputed for each read.
+    large groups are split. ``ranges`` is the number of ranges; without it the
+    session's shuffle settings decide. The input is written to the shared folder.
     """
-    if staged:
-        df = stage(df, "rank_input")
     g = F.col(group)
-    fractions = [i / ranges for i in range(1, ranges)]
-    bounds = df.groupBy(group).agg(F.percentile_approx(value, fractions, accuracy).alias(_BOUNDS))
-    bounds = bounds.withColumnRenamed(group, "_bounds_group")
-
-    v = F.col(value)
-    if descending:
-        rank_of_range = F.size(F.filter(F.col(_BOUNDS), lambda b: b > v))
-    else:
-        rank_of_range = F.size(F.filter(F.col(_BOUNDS), lambda b: b < v))
-    null_range = F.lit(-1) if _nulls_first(descending, nulls_high) else F.lit(ranges + 1)
-    in_range = F.when(v.isNull(), null_range).otherwise(F.coalesce(rank_of_range, F.lit(0)))
-
-    placed = (
-        df.join(bounds, g.eqNullSafe(F.col("_bounds_group")), "left")
-        .withColumn(_RANGE, in_range)
-        .drop(_BOUNDS, "_bounds_group")
-    )
+    order = sort_expr(value, descending, nulls_high)
+    dealt = df.repartitionByRange(*([ranges] if ranges else []), g.asc_nulls_first(), order)
+    placed = stage(dealt.withColumn(_RANGE, F.spark_partition_id()), "rank_input")
 
     before = Window.partitionBy(group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -100,7 +72,7 @@ def position_within(
         .select(F.col(group).alias("_offset_group"), F.col(_RANGE).alias("_offset_range"), _OFFSET)
     )
 
-    local = Window.partitionBy(group, _RANGE).orderBy(sort_expr(value, descending, nulls_high), *tie_break)
+    local = Window.partitionBy(group, _RANGE).orderBy(order, *tie_break)
     fn = F.rank() if method == "rank" else F.row_number()
     return (
         placed.join(

@@ -25,7 +25,8 @@ from channelscope.streaming.ingest import (
     start_ingest,
 )
 
-LANDING_TABLE_FILE = "landing_files.parquet"
+# As a glob, the table is found whether it is one file or a folder of files.
+LANDING_TABLE = "landing_files.parque[t]"
 
 
 def run_landing_ingest(
@@ -39,7 +40,7 @@ def run_landing_ingest(
 ) -> None:
     """Ingest every landing record file landed so far, then stop (``availableNow``)."""
     use_utc(spark)
-    records = landing_record_stream(spark, tables_dir, LANDING_TABLE_FILE, max_files_per_trigger)
+    records = landing_record_stream(spark, f"{tables_dir}/{LANDING_TABLE}", max_files_per_trigger)
     query = start_ingest(records, warehouse_dir, checkpoint_dir, dimensions=dimensions, report=report)
     query.awaitTermination()
 
@@ -66,11 +67,9 @@ def incremental_channel_ingest(spark: SparkSession, tables_dir: str) -> DataFram
 def streaming_top_viewed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the most-viewed report current as landing files arrive; returns the final report."""
     warehouse_dir = _run(spark, tables_dir, "top_viewed", dimensions=True, report=True)
-    report = warehouse.read_if_exists(
-        spark, f"{warehouse_dir}/top_viewed_videos",
-        "video_title STRING, published_at TIMESTAMP_NTZ, views_count BIGINT, channel_title STRING",
-    )
-    return report
+    columns = "video_title STRING, published_at TIMESTAMP_NTZ, views_count BIGINT, channel_title STRING"
+    report = warehouse.read_if_exists(spark, f"{warehouse_dir}/top_viewed_videos", columns)
+    return spark.createDataFrame([], columns) if report is None else report
 
 
 # ---------------------------------------------------------------- merges into the archive's tables

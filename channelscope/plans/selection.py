@@ -8,8 +8,6 @@ same selection from the archived pages.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,18 +47,19 @@ def published_within(
     spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Registered channels' videos published at or after ``as_of`` minus ``days``."""
-    cutoff = datetime.fromisoformat(as_of)
-    since = F.lit(cutoff).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
+    since = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
     return videos_of_channels(spark, tables_dir).where(F.col("published_at") >= since)
 
 
-def page_newest_first(spark: SparkSession, tables_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
+def page_newest_first(
+    spark: SparkSession, tables_dir: str, page_size: int = PAGE_SIZE, as_of: str = DEFAULT_AS_OF, days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """Each channel's recent videos, newest first, numbered into pages of ``page_size``.
 
     ``pos`` orders by publish time descending, then video id ascending. A very
     large channel is split by publish-time range before numbering.
     """
-    recent = published_within(spark, tables_dir)
+    recent = published_within(spark, tables_dir, as_of, days)
     numbered = ranking.position_within(
         recent, "channel_id", "published_at", out="pos", method="row_number",
         tie_break=[F.col("video_id").asc()], descending=True, nulls_high=False,
@@ -69,12 +68,13 @@ def page_newest_first(spark: SparkSession, tables_dir: str, page_size: int = PAG
     return numbered.select("channel_id", "video_id", "published_at", "pos", page.alias("page"))
 
 
-def batch_video_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_video_ids(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Each page's video ids as one comma-separated request list, in position order.
 
-    A page holds at most ``page_size`` ids, so each group stays small.
+    A page holds at most ``page_size`` ids, so each group stays small. Takes the
+    options of :func:`page_newest_first`.
     """
-    pages = page_newest_first(spark, tables_dir)
+    pages = page_newest_first(spark, tables_dir, **selection)
     ordered = F.sort_array(F.collect_list(F.struct("pos", "video_id")))
     return pages.groupBy("channel_id", "page").agg(
         F.array_join(F.transform(ordered, lambda x: x["video_id"]), ",").alias("video_ids"),
@@ -82,14 +82,14 @@ def batch_video_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def lookup_video_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lookup_video_details(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Batched ids resolved to video records with their latest counters.
 
     Ids without a video record are dropped; counters are NULL for videos
-    without any snapshot.
+    without any snapshot. Takes the options of :func:`page_newest_first`.
     """
     s = star_tables(spark, tables_dir)
-    ids = batch_video_ids(spark, tables_dir).select(
+    ids = batch_video_ids(spark, tables_dir, **selection).select(
         "channel_id", "page", F.explode(F.split("video_ids", ",")).alias("video_id")
     )
     stats = keyed.latest_video_stats(s.videos_fact).select("video_id", "views_count", "likes_count", "comments_count")

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from channelscope.operators import checks, flatten, keyed
 from channelscope.plans.star import star_tables
 from channelscope.plans.star_sql import star_sql
 from channelscope.schemas import CHANNEL_DIM_COLUMNS, VIDEO_COUNTERS, VIDEO_DIM_COLUMNS, VIDEO_FACT_COLUMNS
-from channelscope.session import new_work_dir, use_utc
+from channelscope.session import new_work_dir, stage, use_utc
 from channelscope.sources import tables
 
 TABLE_NAMES = ("videos_fact", "videos_dim", "channels_fact", "channels_dim")
@@ -99,9 +98,9 @@ def write_tables(
 ) -> dict[str, str]:
     """Write the four plain tables under ``out_dir``; facts partitioned by snapshot date.
 
-    Each entity is scanned and flattened once: the flattened items are kept
-    (memory, spilling to disk) for the two tables built from them, and dropped
-    right after. A lost executor's share is recomputed from the lineage.
+    Each entity is scanned and flattened once: the flattened items are written to
+    the shared folder for the two tables built from them, so that nothing is held
+    on executors and a lost one costs no second scan.
     """
     paths = {}
     for entity, pages, build in (
@@ -109,19 +108,11 @@ def write_tables(
         ("channels", channel_pages, (_channel_items, _channel_fact_rows, CHANNEL_DIM_COLUMNS)),
     ):
         items_of, facts_of, dim_columns = build
-        items = items_of(pages).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            fact_path, dim_path = f"{out_dir}/{entity}_fact", f"{out_dir}/{entity}_dim"
-            (
-                by_date(facts_of(items))
-                .write.mode(mode)
-                .partitionBy("snapshot_date")
-                .parquet(fact_path)
-            )
-            items.select(*dim_columns).write.mode(mode).parquet(dim_path)
-            paths[f"{entity}_fact"], paths[f"{entity}_dim"] = fact_path, dim_path
-        finally:
-            items.unpersist()
+        items = stage(items_of(pages), f"items-{entity}")
+        fact_path, dim_path = f"{out_dir}/{entity}_fact", f"{out_dir}/{entity}_dim"
+        by_date(facts_of(items)).write.mode(mode).partitionBy("snapshot_date").parquet(fact_path)
+        items.select(*dim_columns).write.mode(mode).parquet(dim_path)
+        paths[f"{entity}_fact"], paths[f"{entity}_dim"] = fact_path, dim_path
     return paths
 
 
@@ -213,9 +204,12 @@ def _on_date(pages: DataFrame, run_date: date) -> DataFrame:
 
 
 def snapshot_tables(video_pages: DataFrame, channel_pages: DataFrame) -> dict[str, DataFrame]:
-    """The four tables of one batch of pages: keyed facts and stamped dimension history."""
-    v = _video_items(video_pages)
-    c = _channel_items(channel_pages)
+    """The four tables of one batch of pages: keyed facts and stamped dimension history.
+
+    The items of each entity are written once and read for both of its tables.
+    """
+    v = stage(_video_items(video_pages), "snapshot-videos")
+    c = stage(_channel_items(channel_pages), "snapshot-channels")
     return {
         "videos_fact": keyed.keyed_video_fact(_video_fact_rows(v)),
         "channels_fact": keyed.keyed_channel_fact(_channel_fact_rows(c)),
@@ -224,20 +218,13 @@ def snapshot_tables(video_pages: DataFrame, channel_pages: DataFrame) -> dict[st
     }
 
 
-def publish_snapshot(batch: dict[str, DataFrame], warehouse_dir: str) -> None:
-    """Replace, in each of the four tables, exactly the snapshot dates present in ``batch``.
+def publish_snapshot(batch: dict[str, DataFrame], warehouse_dir: str, run_date: date) -> None:
+    """Replace ``run_date``'s partition of each of the four tables, also by nothing when it has no rows.
 
-    Tables are partitioned by ``snapshot_date``; dynamic partition overwrite
-    leaves every other date untouched, so rerunning a date changes nothing.
+    Other dates stay untouched, so rerunning a date changes nothing.
     """
     for name, rows in batch.items():
-        (
-            by_date(rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date")
-            .parquet(f"{warehouse_dir}/{name}")
-        )
+        rows.write.mode("overwrite").parquet(f"{warehouse_dir}/{name}/snapshot_date={run_date}")
 
 
 def daily_snapshot(
@@ -254,14 +241,9 @@ def daily_snapshot(
     batch = snapshot_tables(
         _on_date(tables.video_pages(spark, tables_dir), day), _on_date(tables.channel_pages(spark, tables_dir), day)
     )
-    publish_snapshot(batch, warehouse_dir)
-    return (
-        spark.read.schema(f"{schemas.VIDEOS_FACT}, snapshot_date DATE")
-        .parquet(f"{warehouse_dir}/videos_fact")
-        .where(F.col("snapshot_date") == F.lit(day))
-        .select(*VIDEO_FACT_COLUMNS)
-    )
-
+    publish_snapshot(batch, warehouse_dir, day)
+    partition = f"{warehouse_dir}/videos_fact/snapshot_date={day}"
+    return spark.read.schema(schemas.VIDEOS_FACT).parquet(partition).select(*VIDEO_FACT_COLUMNS)
 
 
 CHECK_COLUMNS_SQL = star_sql(

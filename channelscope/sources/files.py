@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Exports of other tools leave out the fraction of whole seconds.
+NTZ_READ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -25,7 +28,7 @@ CSV_OPTIONS = {
     "timestampFormat": JSON_TIME_FORMAT,
 }
 _WRITE_ONLY = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": ""}
-_READ_ONLY = {"multiLine": "true", "mode": "PERMISSIVE"}
+_READ_ONLY = {"multiLine": "true", "mode": "PERMISSIVE", "timestampNTZFormat": NTZ_READ_FORMAT}
 
 
 def write_csv(df: DataFrame, path: str, header_names: list[str] | None = None, mode: str = "overwrite",
@@ -51,9 +54,9 @@ def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None =
 
     With ``infer``, times written by :func:`write_csv` are recognised as timestamps.
     """
-    reader = spark.read.options(**CSV_OPTIONS, **_READ_ONLY)
+    reader = spark.read.options(**CSV_OPTIONS | _READ_ONLY)
     if infer:
-        reader = reader.option("timestampFormat", NTZ_FORMAT)
+        reader = reader.option("timestampFormat", NTZ_READ_FORMAT)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "true")
     elif infer:

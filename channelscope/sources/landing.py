@@ -30,14 +30,14 @@ FAILURE_REASONS = ("unrouted", "bad_stamp", "empty", "invalid_json")
 def one_json_object(body: Column) -> Column:
     """Whether the text is exactly one complete JSON object.
 
-    Wrapping the text in ``[...]`` and asking for the array length makes the
-    JSON parser read the whole text: truncation, a second value or trailing
-    junk make it invalid, and a length of one with a leading ``{`` proves a
-    single object. Runs in the JVM on the streaming parser, without building
-    any value.
+    The text is wrapped in ``[...]`` and in ``{"b":...}``. It is one object if it
+    begins with ``{``, the array has one element and the object has one key. The
+    parser stops at the closing bracket it was given, so text that closes one of
+    the two early, such as a stray ``]``, is noticed by the other.
     """
-    wrapped = F.concat(F.lit("["), body, F.lit("]"))
-    return F.coalesce(body.rlike(r"^\s*\{") & (F.json_array_length(wrapped) == 1), F.lit(False))
+    as_element = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    as_value = F.size(F.json_object_keys(F.concat(F.lit('{"b":'), body, F.lit("}")))) == 1
+    return F.coalesce(body.rlike(r"^\s*\{") & as_element & as_value, F.lit(False))
 
 
 def is_blank(body: Column) -> Column:

@@ -2,16 +2,16 @@
 
 Without a transactional table format, a merge rewrites what it touches:
 
-* fact tables are partitioned by ``snapshot_date``; a merge reads only the
-  dates present in the incoming rows (a semi-join the planner can use for
-  partition pruning), combines old and new rows per key, and replaces exactly
-  those partitions with dynamic partition overwrite;
+* fact tables are partitioned by ``snapshot_date``; a merge reads the dates present
+  in the incoming rows (a semi-join that prunes partitions) and the rows without a
+  date, combines old and new rows per key, and replaces exactly those partitions;
 * dimension tables keep one latest row per id and are rewritten whole.
 
-The combined rows are checkpointed to the session's checkpoint folder before
-the overwrite, which cuts their lineage from the files being replaced. The
-rule that picks the winning row is a maximum, so merging the same rows again
-changes nothing, and a retried micro-batch cannot duplicate or lose data.
+The combined rows are first written to a pending copy beside the table, and only
+when that is complete is the table replaced from it. If the replacement breaks off,
+readers take the pending copy of a table that is gone, and the next merge finishes
+the replacement before it starts. The rule that picks the winning row is a maximum,
+so merging the same rows again changes nothing.
 """
 
 from __future__ import annotations
@@ -27,8 +27,41 @@ from channelscope.operators.keyed import greatest_per_key
 PARTITION = "snapshot_date"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()).exists(file)
+
+
+def _pending(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}_pending"
+
+
+def _unfinished(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a complete pending copy has not fully replaced its part of the table."""
+    pending = _pending(table_dir)
+    return _exists(spark, f"{pending}/_SUCCESS") and not _exists(spark, f"{pending}/_APPLIED")
+
+
+def _apply(spark: SparkSession, table_dir: str, schema: str, partition: str | None) -> None:
+    """Replace the table, or the partitions present, by the pending copy; may be repeated."""
+    pending = _pending(table_dir)
+    rows = spark.read.schema(schema).parquet(pending)
+    if partition:
+        rows = rows.hint("rebalance", partition)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table_dir)
+    else:
+        rows.write.mode("overwrite").parquet(table_dir)
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{pending}/_APPLIED")
+    done.getFileSystem(spark._jsc.hadoopConfiguration()).create(done).close()
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The table at ``path`` with ``schema``, or None when nothing was written there yet."""
+    """The table at ``path`` with ``schema``, or None when nothing was written there yet.
+
+    If a replacement of the whole table broke off, its complete pending copy is read.
+    """
+    if not _exists(spark, f"{path}/_SUCCESS") and _unfinished(spark, path):
+        path = _pending(path)
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
@@ -51,20 +84,19 @@ def merge_keyed_partitions(
     ``schema`` is the table's column DDL without the partition column.
     """
     columns = [*keys, *order]
+    dated = f"{schema}, {PARTITION} DATE"
+    if _unfinished(spark, table_dir):
+        _apply(spark, table_dir, dated, PARTITION)
     incoming = greatest_per_key(rows, keys, order).withColumn(PARTITION, F.to_date("datetime"))
-    existing = read_if_exists(spark, table_dir, f"{schema}, {PARTITION} DATE")
+    existing = read_if_exists(spark, table_dir, dated)
     if existing is not None:
         touched = incoming.select(F.col(PARTITION).alias("_touched")).distinct()
-        old = existing.join(touched, existing[PARTITION].eqNullSafe(touched["_touched"]), "left_semi")
+        old = existing.join(touched, existing[PARTITION] == touched["_touched"], "left_semi")
+        old = old.unionByName(existing.where(F.col(PARTITION).isNull()))
         incoming = greatest_per_key(old.select(*columns, PARTITION).unionByName(incoming.select(*columns, PARTITION)),
                                     keys, [*order, PARTITION])
-    merged = incoming.select(*columns, PARTITION).checkpoint(eager=True).hint("rebalance", PARTITION)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(table_dir)
-    )
+    incoming.select(*columns, PARTITION).write.mode("overwrite").parquet(_pending(table_dir))
+    _apply(spark, table_dir, dated, PARTITION)
 
 
 def merge_latest_rows(
@@ -80,11 +112,14 @@ def merge_latest_rows(
     ``order`` starts with ``datetime``: a newer snapshot wins, then the
     tie-break columns. The table keeps ``datetime`` so later merges can compare.
     """
+    if _unfinished(spark, table_dir):
+        _apply(spark, table_dir, schema, None)
     incoming = greatest_per_key(rows, [key], order)
     existing = read_if_exists(spark, table_dir, schema)
     if existing is not None:
         incoming = greatest_per_key(existing.select(key, *order).unionByName(incoming), [key], order)
-    incoming.checkpoint(eager=True).write.mode("overwrite").parquet(table_dir)
+    incoming.write.mode("overwrite").parquet(_pending(table_dir))
+    _apply(spark, table_dir, schema, None)
 
 
 def create_star_schema(spark: SparkSession, database: str, location: str) -> list[str]:

@@ -42,12 +42,10 @@ CHANNEL_DIM_ORDER = ["datetime", "channel_title", "channel_description"]
 
 
 def landing_record_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A stream of landing records from Parquet files appended to ``folder``."""
     reader = spark.readStream.schema(schemas.LANDING_RECORD)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
