@@ -3,6 +3,7 @@
 * ``write_*_csv``: export a table as CSV with a header and read it back.
 * ``load_*_csv``: export, then append the CSV folder to an empty table by
   column position, the way a warehouse ``COPY`` does.
+* ``load_star_schema``: create the four warehouse tables and load all exports into them.
 * ``read_report_csv``: read an exported report back with inferred types.
 * ``write_raw_pages``: write archived pages as JSON partitioned by entity and stamp.
 * ``publish_raw_zone`` / ``publish_processed_zone``: archive raw files and the
@@ -14,6 +15,8 @@ Every job writes under a fresh folder of the shared root unless given one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,9 +25,10 @@ from channelscope import schemas
 from channelscope.functions.names import page_handle, page_number_text
 from channelscope.functions.stamps import run_stamp, stamp_time
 from channelscope.plans import reports
-from channelscope.plans.transform import plain_tables
+from channelscope.plans.transform import by_date, plain_tables
 from channelscope.session import new_work_dir, use_utc
 from channelscope.sources import files, tables
+from channelscope.sources.warehouse import create_star_schema
 
 # Folder and CSV header of each exported table; the channel dimension's header
 # names its description column "description".
@@ -87,8 +91,8 @@ def write_channel_dim_csv(spark: SparkSession, tables_dir: str, out_dir: str | N
     return _export_and_read(spark, tables_dir, "channels_dim", out_dir)
 
 
-def load_csv_folder(spark: SparkSession, csv_dir: str, table: str, table_dir: str) -> None:
-    """Append a folder of CSV files to a table, by column position, skipping header lines.
+def csv_rows(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
+    """The rows of a folder of CSV files as ``table`` types them, by column position, without header lines.
 
     Counter text such as ``12.0`` loads as 12; empty fields load as NULL.
     """
@@ -99,7 +103,51 @@ def load_csv_folder(spark: SparkSession, csv_dir: str, table: str, table_dir: st
     )
     rows = files.read_csv(spark, csv_dir, schema=as_text)
     rows = rows.withColumns({c: files.counter_text_as_count(F.col(c)) for c in counters}) if counters else rows
-    rows.select(*target.fieldNames()).write.mode("append").parquet(table_dir)
+    return rows.select(*target.fieldNames())
+
+
+def load_csv_folder(spark: SparkSession, csv_dir: str, table: str, table_dir: str) -> None:
+    """Append a folder of CSV files to the Parquet files of a table, see :func:`csv_rows`."""
+    csv_rows(spark, csv_dir, table).write.mode("append").parquet(table_dir)
+
+
+def load_into_schema(spark: SparkSession, csv_dir: str, table: str, database: str) -> None:
+    """Append a folder of CSV files to a table of the star schema; facts go to their snapshot date's partition."""
+    rows = csv_rows(spark, csv_dir, table)
+    if table.endswith("_fact"):
+        rows = by_date(rows)
+    rows.write.insertInto(f"`{database}`.`{table}`")
+
+
+def _loaded(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """Rows, ids and views that readers of a table find, per snapshot date."""
+    rows = spark.table(f"`{database}`.`{table}`")
+    first, views = rows.columns[0], next((c for c in ("views_count", "view_count") if c in rows.columns), None)
+    dated = rows if views else rows.withColumn("snapshot_date", F.lit(None).cast("date"))
+    return dated.groupBy("snapshot_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(F.nullif(F.col(first), F.lit(""))).alias("ids"),
+        (F.sum(views) if views else F.max(F.lit(None).cast("bigint"))).alias("views_total"),
+    ).select(F.lit(table).alias("table_name"), "*")
+
+
+def load_star_schema(
+    spark: SparkSession, tables_dir: str, database: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Create the four warehouse tables if absent and load the exported CSV folders into them.
+
+    Facts are partitioned by snapshot date. Loads append, so a second one repeats all
+    rows. Returns what readers then find in each table and snapshot date. Without
+    ``database`` a new one is created.
+    """
+    use_utc(spark)
+    out_dir = out_dir or new_work_dir(spark, "star")
+    database = database or out_dir.rsplit("/", 1)[-1].replace("-", "_")
+    create_star_schema(spark, database, f"{out_dir}/tables")
+    for table in EXPORTS:
+        csv_dir = export_table(_built(spark, tables_dir, table), table, f"{out_dir}/csv", decimal_counters=True)
+        load_into_schema(spark, csv_dir, table, database)
+    return reduce(DataFrame.unionByName, [_loaded(spark, database, table) for table in EXPORTS])
 
 
 def _load(spark: SparkSession, tables_dir: str, table: str, out_dir: str | None) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from channelscope import schemas
 from channelscope.operators import flatten
-from channelscope.plans.star import channels_fact_of, videos_fact_of
+from channelscope.plans import reports
+from channelscope.plans.star import Star, channels_fact_of, videos_fact_of
 from channelscope.schemas import CHANNEL_COUNTERS, VIDEO_COUNTERS, VIDEO_FACT_COLUMNS
-from channelscope.session import new_work_dir, use_utc
-from channelscope.sources import landing, tables, warehouse
+from channelscope.session import new_work_dir, stage, use_utc
+from channelscope.sources import files, landing, tables, warehouse
 from channelscope.streaming.ingest import (
     CHANNEL_DIM_ORDER,
     VIDEO_DIM_ORDER,
@@ -143,3 +144,32 @@ def upsert_channel_dim(spark: SparkSession, tables_dir: str, warehouse_dir: str
     warehouse.merge_latest_rows(spark, table_dir, archive, "channel_id", CHANNEL_DIM_ORDER, ddl)
     merge_landing_channel_dim(spark, tables_dir, table_dir)
     return spark.read.schema(ddl).parquet(table_dir).select(F.col("channel_id"), "channel_title", "channel_description")
+
+
+# ---------------------------------------------------------------- daily refresh
+
+
+def refresh_reports(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge the newest landing folder into the four tables and answer the four reports on them.
+
+    Unusable landing files add nothing. Tables are kept under ``warehouse_dir`` and
+    each report is written as CSV to its folder ``reports``; running the job again on
+    the same files changes neither. Returns the most-viewed report.
+    """
+    warehouse_dir = warehouse_dir or new_work_dir(spark, "refresh")
+    merged = Star(
+        videos_fact=upsert_video_fact(spark, tables_dir, warehouse_dir),
+        videos_dim=upsert_video_dim(spark, tables_dir, warehouse_dir),
+        channels_fact=upsert_channel_fact(spark, tables_dir, warehouse_dir),
+        channels_dim=upsert_channel_dim(spark, tables_dir, warehouse_dir),
+    )
+    top = stage(reports.top_viewed_report(merged.videos_fact, merged.videos_dim, merged.channels_dim), "top-viewed")
+    answers = {
+        "top_viewed_videos": top,
+        "channel_video_trend": reports.video_trend_report(merged),
+        "subscriber_history": reports.history_report(merged, "subscriber_count"),
+        "video_count_history": reports.history_report(merged, "video_count"),
+    }
+    for name, rows in answers.items():
+        files.write_csv(rows, f"{warehouse_dir}/reports/{name}")
+    return top

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.operators import keyed, ranking, star
-from channelscope.plans.star import star_tables
+from channelscope.plans.star import Star, star_tables
 from channelscope.plans.star_sql import star_sql
 from channelscope.schemas import VIDEO_COUNTERS
 
@@ -164,8 +164,7 @@ TOP_VIEWED_VIDEOS_SQL = star_sql(
 # ---------------------------------------------------------------- trends and history
 
 
-def _trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_tables(spark, tables_dir)
+def _trend(s: Star) -> DataFrame:
     enriched = star.join_video_channel(star.join_video_fact_dim(s.videos_fact, s.videos_dim), s.channels_dim)
     return enriched.select(
         F.col("title").alias("video_title"), "published_at", *VIDEO_COUNTERS, "channel_title",
@@ -173,6 +172,17 @@ def _trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def video_trend_report(s: Star) -> DataFrame:
+    """The video trend over any star schema, see :func:`channel_video_trend`."""
+    trend = _trend(s).orderBy(F.col("channel_title").asc_nulls_last(), "video_id", "datetime")
+    return trend.select("video_title", "published_at", *VIDEO_COUNTERS, "channel_title")
+
+
+def history_report(s: Star, counter: str) -> DataFrame:
+    """One counter of each known channel at each snapshot, over any star schema."""
+    return star.join_channel_dim_fact(s.channels_dim, s.channels_fact).select("channel_title", counter, "datetime")
+
+
 def channel_video_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every video snapshot with its counters and channel title, sorted by channel title.
 
@@ -180,8 +190,7 @@ def channel_video_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     run time follow as tie-breakers: they let the range partitioning of the
     sort split one very large channel over many tasks.
     """
-    trend = _trend(spark, tables_dir).orderBy(F.col("channel_title").asc_nulls_last(), "video_id", "datetime")
-    return trend.select("video_title", "published_at", *VIDEO_COUNTERS, "channel_title")
+    return video_trend_report(star_tables(spark, tables_dir))
 
 
 def sort_by_channel_title(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,23 +202,17 @@ def sort_by_channel_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def views_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The data behind the per-channel views-over-time chart (a bag, no sort)."""
-    return _trend(spark, tables_dir).select("channel_title", "published_at", "views_count")
+    return _trend(star_tables(spark, tables_dir)).select("channel_title", "published_at", "views_count")
 
 
 def subscriber_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscriber count of each known channel at each snapshot (stored values)."""
-    s = star_tables(spark, tables_dir)
-    return star.join_channel_dim_fact(s.channels_dim, s.channels_fact).select(
-        "channel_title", "subscriber_count", "datetime"
-    )
+    return history_report(star_tables(spark, tables_dir), "subscriber_count")
 
 
 def video_count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Video count of each known channel at each snapshot (stored values)."""
-    s = star_tables(spark, tables_dir)
-    return star.join_channel_dim_fact(s.channels_dim, s.channels_fact).select(
-        "channel_title", "video_count", "datetime"
-    )
+    return history_report(star_tables(spark, tables_dir), "video_count")
 
 
 _TREND_SQL = (

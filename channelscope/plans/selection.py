@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelscope.functions.names import raw_object_name
 from channelscope.operators import flatten, keyed, ranking
 from channelscope.plans.star import star_tables
 from channelscope.plans.star_sql import star_sql
@@ -101,6 +102,46 @@ def lookup_video_details(spark: SparkSession, tables_dir: str, **selection) -> D
     )
 
 
+def channel_handles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current handle of every channel that has one: its newest custom URL without ``@``."""
+    pages = tables.channel_pages(spark, tables_dir)
+    fields = {"channel_id": "id", "url": "snippet.customUrl"}
+    named = flatten.flatten_items(pages, fields, {"datetime": flatten.run_time(pages)}).where(F.col("url").isNotNull())
+    newest = F.max(F.struct("datetime", F.replace("url", F.lit("@"), F.lit("")).alias("handle")))
+    return named.groupBy("channel_id").agg(newest.alias("newest")).select("channel_id", "newest.handle")
+
+
+def plan_fetch_run(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, days: int = LOOKBACK_DAYS, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Every raw file a fetch run would write, with the video ids each page requests.
+
+    One channel file and at least one video page for each registered channel that
+    has page data and a handle. The first page takes a channel's newest videos
+    whatever their age; later pages keep to the lookback window.
+    """
+    use_utc(spark)
+    run = F.lit(as_of).cast("timestamp_ntz")
+    stamp = F.date_format(run, "yyyyMMddHHmmss")
+    registry = tables.channel_registry(spark, tables_dir)
+    channels = channel_handles(spark, tables_dir).join(registry, "channel_id", "left_semi")
+    numbered = ranking.position_within(
+        videos_of_channels(spark, tables_dir), "channel_id", "published_at", out="pos", method="row_number",
+        tie_break=[F.col("video_id").asc()], descending=True, nulls_high=False,
+    ).withColumn("page", (F.floor((F.col("pos") - 1) / page_size) + 1).cast("int"))
+    asked = numbered.where((F.col("page") == 1) | (F.col("published_at") >= run - F.make_dt_interval(F.lit(days))))
+    # A row without a video makes the first page of every channel.
+    first = channels.select("channel_id", F.lit(1).alias("page"))
+    listed = asked.select("channel_id", "page", F.struct("pos", "video_id").alias("video")).unionByName(first, allowMissingColumns=True)
+    pages = listed.groupBy("channel_id", "page").agg(F.sort_array(F.collect_list("video")).alias("videos")).join(channels, "channel_id")
+    video_files = pages.select(
+        "channel_id", raw_object_name(F.col("handle"), "video_page", stamp, F.col("page")).alias("object_name"), "page",
+        F.size("videos").alias("n_videos"), F.array_join("videos.video_id", ",").alias("video_ids"),
+    )
+    channel_files = channels.select("channel_id", raw_object_name(F.col("handle"), "channel", stamp).alias("object_name"))
+    return video_files.unionByName(channel_files, allowMissingColumns=True)
+
+
 _KIND_LATEST_SQL = (
     ", kind_items AS (SELECT it.id AS video_id, it.snippet.channelId AS channel_id, "
     "timezone('UTC', it.snippet.publishedAt) AS published_at, it.snippet.title AS title, datetime "

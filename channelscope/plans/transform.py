@@ -2,6 +2,7 @@
 
 * :func:`transform_landing` turns every archived page into the four tables in
   one scan per entity and writes them.
+* :func:`transform_raw_folder` does the same from a folder of raw JSON files.
 * :func:`daily_snapshot` rebuilds one run date's partitions from that date's
   files only; it can be retried any number of times with the same result.
 * :func:`check_columns`, :func:`check_primary_keys` and
@@ -22,7 +23,7 @@ from channelscope.plans.star import star_tables
 from channelscope.plans.star_sql import star_sql
 from channelscope.schemas import CHANNEL_DIM_COLUMNS, VIDEO_COUNTERS, VIDEO_DIM_COLUMNS, VIDEO_FACT_COLUMNS
 from channelscope.session import new_work_dir, stage, use_utc
-from channelscope.sources import tables
+from channelscope.sources import landing, tables
 
 TABLE_NAMES = ("videos_fact", "videos_dim", "channels_fact", "channels_dim")
 # Schemas of the tables as written: facts carry their snapshot-date partition column.
@@ -134,6 +135,35 @@ def transform_landing(spark: SparkSession, tables_dir: str, out_dir: str | None
     return result
 
 
+def _added(pages: DataFrame, entity: str) -> DataFrame:
+    """What each page adds to the fact and the dimension table of its entity."""
+    views = F.filter(F.transform("items.statistics.viewCount", lambda v: to_count(v)), lambda v: v.isNotNull())
+    total = F.when(F.size(views) > 0, F.aggregate(views, F.lit(0).cast("bigint"), lambda a, v: a + v))
+    fed = F.array(
+        F.struct(F.lit(f"{entity}_fact").alias("table_name"), total.alias("views_total")),
+        F.struct(F.lit(f"{entity}_dim").alias("table_name"), F.lit(None).cast("bigint").alias("views_total")),
+    )
+    rows = F.coalesce(F.array_size("items"), F.lit(0)).cast("bigint").alias("row_count")
+    return pages.select("path", rows, F.inline(fed)).select("path", "table_name", "row_count", "views_total")
+
+
+def transform_raw_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Turn a folder of raw JSON page files, as a fetch run leaves them, into the four tables.
+
+    Unusable files are listed with their reason in the table ``quarantine``. The others
+    are parsed once and feed the tables by the rules of :func:`transform_landing`.
+    Returns the rows and views that each file adds to each table.
+    """
+    use_utc(spark)
+    out_dir = out_dir or new_work_dir(spark, "transform")
+    records = landing.read_raw_folder(spark, folder)
+    parsed = stage(landing.parse_landing(records).drop("body"), "parsed")
+    landing.quarantined(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    videos, channels = landing.counted_pages(parsed, "video"), landing.counted_pages(parsed, "channel")
+    write_tables(videos, channels, out_dir)
+    return _added(videos, "videos").unionByName(_added(channels, "channels"))
+
+
 # ---------------------------------------------------------------- checks
 
 

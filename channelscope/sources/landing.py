@@ -17,7 +17,9 @@ serves a batch read of the folder and each micro-batch of a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope import schemas
@@ -27,6 +29,29 @@ from channelscope.functions.stamps import run_stamp, stamp_time
 FAILURE_REASONS = ("unrouted", "bad_stamp", "empty", "invalid_json")
 
 
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def raw_records(files: DataFrame, folder: str) -> DataFrame:
+    """Landing records of whole text files read from ``folder``: path within it, time of arrival, text."""
+    root = re.sub(SCHEME, "", folder).strip("/")
+    # File paths come percent-encoded; a plus sign stands for itself.
+    encoded = F.regexp_replace(F.regexp_replace(F.col("_metadata.file_path"), SCHEME, ""), r"\+", "%2B")
+    return files.select(
+        F.regexp_replace(F.url_decode(encoded), "^/*" + re.escape(root) + "/+", "").alias("path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("body"),
+    )
+
+
+def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing records of all raw files anywhere under ``folder``, one per file.
+
+    Files whose name begins with ``.`` or ``_`` are hidden files to Spark and are not read.
+    """
+    return raw_records(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), folder)
+
+
 def one_json_object(body: Column) -> Column:
     """Whether the text is exactly one complete JSON object.
 

@@ -19,8 +19,6 @@ The file source hands out files in arrival (modification time) order.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,14 +58,7 @@ def raw_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", folder).rstrip("/")
-    no_scheme = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    relative = F.regexp_replace(no_scheme, "^/*" + re.escape(root.lstrip("/")) + "/", "")
-    return reader.load(folder).select(
-        relative.alias("path"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("body"),
-    )
+    return landing.raw_records(reader.load(folder), folder)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, warehouse_dir: str, dimensions: bool = False,
