@@ -2,9 +2,10 @@
 
 A text is cut where no merge can cross: before each run of spaces and around line
 breaks. Each distinct unit is then merged with an agenda of adjacent symbol pairs,
-best score first and leftmost among equals. Units recur, so each Python worker
-keeps the latest ones. Every new unit of a batch is encoded by the sentencepiece
-library as well, in one call, and a difference stops the job.
+best score first and leftmost among equals. The new units of a batch are merged side
+by side: each round takes the best pair of every unit. Units recur, so each Python
+worker keeps the latest ones. Every new unit is encoded by the sentencepiece library
+as well, in one call for each batch, and a difference stops the job.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from functools import cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
 UNITS_KEPT = 400_000
+# Units merged side by side at a time, and the length up to which they are.
+SIDE_BY_SIDE, LONG = 50_000, 100
 
 
 class Vocabulary:
@@ -47,6 +51,24 @@ class Vocabulary:
         ):
             raise ValueError("not a merge vocabulary with byte fallback whose pieces stay within words")
 
+        self.set_pairs()
+
+    def set_pairs(self) -> None:
+        """Lay out all pairs of pieces that join to a piece, for lookups of many pairs at once."""
+        pairs = sorted(
+            (self.ids[p[:i]] * len(self.scores) + self.ids[p[i:]], joined)
+            for p, joined in self.ids.items() for i in range(1, len(p)) if p[:i] in self.ids and p[i:] in self.ids
+        )
+        order = {score: rank for rank, score in enumerate(sorted(set(self.scores), reverse=True))}
+        # The last entry stands for pairs that join to nothing.
+        self.pairs = np.array([pair for pair, _ in pairs] + [np.iinfo(np.int64).max])
+        self.joined = np.array([joined for _, joined in pairs] + [-1])
+        self.ranks = np.array([order[self.scores[joined]] for _, joined in pairs] + [len(order)])
+        self.characters = np.full(0x110000, -1)
+        for p, i in self.ids.items():
+            if len(p) == 1:
+                self.characters[ord(p)] = i
+
     @staticmethod
     def spelling(piece) -> bytes:
         """What a piece stands for in decoded text."""
@@ -85,28 +107,84 @@ class Vocabulary:
         return ids
 
 
+    def places(self, symbols: np.ndarray, owners: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where the pairs that begin ``at`` stand among all pairs; the last place if nowhere."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        pair = symbols[at] * len(self.scores) + symbols[after]
+        place = np.searchsorted(self.pairs, pair)
+        known = (self.pairs[place] == pair) & (owners[at] == owners[after]) & (at < after)
+        return np.where(known, place, len(self.pairs) - 1)
+
+    def merge_all(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of many units, one after the other, and how many each has.
+
+        Long units, and those with characters that are no pieces, are merged one by one.
+        """
+        lengths = np.fromiter(map(len, units), np.int64, len(units))
+        symbols = self.characters[np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)]
+        together = (np.minimum.reduceat(symbols, np.cumsum(lengths) - lengths) >= 0) & (lengths <= LONG)
+        alone = [(u, self.merge(units[u])) for u in np.flatnonzero(~together)]
+        done = [(np.full(len(ids), u), np.array(ids)) for u, ids in alone]
+        owners = np.repeat(np.arange(len(units)), lengths)
+        symbols, owners = symbols[together[owners]], owners[together[owners]]
+        places = self.places(symbols, owners, np.arange(len(symbols)))
+        while len(symbols):
+            first = np.flatnonzero(np.diff(owners, prepend=-1))
+            best = np.minimum.reduceat(self.ranks[places] << 32 | np.arange(len(symbols)), first)
+            merges = best >> 32 < self.ranks[-1]
+            stay = np.repeat(merges, np.diff(first, append=len(symbols)))
+            done.append((owners[~stay], symbols[~stay]))
+            at = best[merges] & 0xFFFFFFFF
+            symbols[at] = self.joined[places[at]]
+            stay[at + 1] = False
+            at = np.cumsum(stay)[at] - 1
+            symbols, owners, places = symbols[stay], owners[stay], places[stay]
+            for changed in (at, at[at > 0] - 1):
+                places[changed] = self.places(symbols, owners, changed)
+        owners, ids = (np.concatenate(parts) for parts in zip(*done))
+        return ids[np.argsort(owners, kind="stable")].astype(np.int32), np.bincount(owners, minlength=len(units))
+
+
 class Units(dict):
-    """Encoded units as packed 32-bit ids; new ones are merged when first asked for."""
+    """Numbers of the latest units, whose ids lie in one array; new units get theirs by ``learn``."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.vocabulary, self.new = vocabulary, []
+        self.vocabulary = vocabulary
+        self.forget()
 
-    def __missing__(self, unit: str) -> bytes:
-        self[unit] = packed = np.array(self.vocabulary.merge(unit), np.int32).tobytes()
+    def forget(self) -> None:
+        self.clear()
+        self.new: list[str] = []
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def __missing__(self, unit: str) -> int:
+        self[unit] = number = len(self)
         self.new.append(unit)
-        return packed
-
-    def check(self) -> None:
-        """Hold the new units against the library, then make room for later ones."""
-        # The library puts a space before every text; a line break keeps a unit without one apart from it.
-        plain = [u[1:] if u[0] == SPACE else "\n" + u for u in self.new]
-        for unit, text, ids in zip(self.new, plain, self.vocabulary.library.encode(plain, num_threads=1)):
-            own = np.frombuffer(self[unit], np.int32).tolist()
-            if own != (ids[2:] if unit[0] != SPACE else ids) and text:
-                raise ValueError(f"unit {unit!r} is encoded as {own}, by the library as {ids}")
+        return number
+
+    def learn(self) -> None:
+        """Merge the new units and hold them against the library."""
+        for at in range(0, len(self.new), SIDE_BY_SIDE):
+            units = self.new[at : at + SIDE_BY_SIDE]
+            ids, sizes = self.vocabulary.merge_all(units)
+            # The library puts a space before every text; a line break keeps a unit without one apart from it.
+            plain = [u[1:] if u[0] == SPACE != u else "\n" + u for u in units]
+            encoded = self.vocabulary.library.encode(plain, num_threads=1)
+            expected = [e[2:] if text[0] == "\n" else e for text, e in zip(plain, encoded)]
+            if ids.tolist() != list(chain.from_iterable(expected)) or sizes.tolist() != [*map(len, expected)]:
+                own = np.split(ids, np.cumsum(sizes)[:-1])
+                wrong = next(u for u, o, e in zip(units, own, expected) if o.tolist() != e)
+                raise ValueError(f"unit {wrong!r} is encoded otherwise by the library")
+            self.ids = np.concatenate([self.ids, ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         self.new = []
-        if len(self) > UNITS_KEPT:
-            self.clear()
+
+    def ids_of(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of units, one after the other."""
+        starts = self.ends[numbers]
+        sizes = self.ends[numbers + 1] - starts
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
 
 
 @cache
@@ -122,14 +200,17 @@ def encoder(model: bytes):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         units = units_of(model)
-        packed = []
+        if len(units) > UNITS_KEPT:
+            units.forget()
+        numbers = []
         for text in texts:
             value = text.as_py()
             found = cut.findall(SPACE + value.replace(" ", SPACE)) if value else ()
-            packed.append(b"".join(map(units.__getitem__, found)))
-        units.check()
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            numbers.append(np.fromiter(map(units.__getitem__, found), np.int32, len(found)))
+        units.learn()
+        ids = [units.ids_of(n) for n in numbers]
+        offsets = np.cumsum([0, *map(len, ids)])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([units.ids[:0], *ids])))
 
     return encode
 

@@ -148,3 +148,12 @@ def test_languages_of_odd_texts(documents, odd_documents, no_documents):
     found = {r["text"]: r["language"] for r in language.identify(odd_documents, model).select("text", "language").collect()}
     assert all(tuple(found[t]) == ("und", 0.0) for t in (None, "", " \t\n"))
     assert language.learn(no_documents).classify("some text") == ("und", 0.0)
+
+
+def test_units_merged_side_by_side_equal_the_agenda():
+    vocabulary = pieces.Vocabulary(queries.tokenizer_model())
+    # Made-up words: short, repeated letters, longer than the side-by-side limit, and characters without a piece.
+    units = ["▁the", "aaaaaaa", "▁", "\n", "▁▁▁", "▁" + "abcan" * 50, "🫠x", "▁überraschung", "x", "▁ññño,.;"]
+    ids, sizes = vocabulary.merge_all(units)
+    assert sizes.tolist() == [len(vocabulary.merge(u)) for u in units]
+    assert ids.tolist() == [i for u in units for i in vocabulary.merge(u)]
