@@ -61,7 +61,7 @@ def export_table(df: DataFrame, table: str, out_dir: str, decimal_counters: bool
     if decimal_counters and table in COUNTERS:
         df = files.counters_as_decimal_text(df, COUNTERS[table])
     path = f"{out_dir}/{folder}"
-    files.write_csv(df, path, header_names=header)
+    files.write_export(df, path, header)
     return path
 
 

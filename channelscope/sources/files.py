@@ -48,6 +48,40 @@ def write_csv(df: DataFrame, path: str, header_names: list[str] | None = None, m
     writer.csv(path)
 
 
+def csv_field(value: Column, kind: str) -> Column:
+    """One value as a CSV field.
+
+    NULL is an empty field. Text that is empty, has outer white space or holds a comma,
+    quote or line break stands in quotes, with inner quotes doubled.
+    """
+    text = F.date_format(value, NTZ_FORMAT) if kind == "timestamp_ntz" else value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(r'[",\r\n]|^\s|\s$|^$'), quoted).otherwise(text), F.lit(""))
+
+
+def write_export(df: DataFrame, path: str, header_names: list[str]) -> None:
+    """Write a table as CSV files for other tools, replacing ``path``.
+
+    Unlike :func:`write_csv`, fields with outer white space are quoted, as tools that
+    trim bare fields would change them. Spark's CSV writer has no setting for that, so
+    the lines are built here and written as text. Each file begins with the header; one
+    holds nothing else, so that an empty table has it too.
+    """
+    spark, header = df.sparkSession, ",".join(header_names)
+    line = F.concat_ws(",", *[csv_field(F.col(f"`{name}`"), kind) for name, kind in df.dtypes])
+    row_of_file = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    lines = df.select(F.when(row_of_file == 0, F.concat(F.lit(f"{header}\n"), line)).otherwise(line).alias("value"))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    spark.range(1, numPartitions=1).select(F.lit(header).alias("value")).write.mode("append").text(path)
+    # The text writer names its files .txt.
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    for name in [file.getPath().getName() for file in system.listStatus(folder)]:
+        if name.endswith(".txt"):
+            renamed = name.removesuffix(".txt") + ".csv"
+            system.rename(*[spark._jvm.org.apache.hadoop.fs.Path(folder, n) for n in (name, renamed)])
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None,
              infer: bool = False) -> DataFrame:
     """Read CSV files with a header line; with ``schema``, columns are taken by position.

@@ -30,6 +30,33 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
         assert fh.readline().strip() == "video_id,channel_id,published_at,title"
 
 
+def test_exported_text_is_quoted_where_tools_could_change_it(spark, scratch):
+    schema = "video_id STRING, channel_id STRING, published_at TIMESTAMP_NTZ, title STRING"
+    path = exports.export_table(spark.createDataFrame(AWKWARD, schema).coalesce(1), "videos_dim", scratch)
+    texts = []
+    for name in [f for f in os.listdir(path) if f.endswith(".csv")]:
+        with open(os.path.join(path, name), encoding="utf-8", newline="") as fh:
+            texts.append(fh.read())
+    header = "video_id,channel_id,published_at,title\n"
+    assert sorted(texts, key=len) == [
+        header,
+        header
+        + 'v1,UCa,2026-01-02 03:04:05.123456,"Rain, ""again"""\n'
+        + 'v2,UCa,,"line one\nline two"\n'
+        + 'v3,,2026-01-02 00:00:00.000000,"  outer spaces  "\n'
+        + "v4,UCb,2026-01-03 00:00:00.000000,back\\slash 新闻 தமிழ் 🎬\n"
+        + 'v5,UCb,2026-01-04 00:00:00.000000,""\n'
+        + "v6,UCb,2026-01-05 00:00:00.000000,\n",
+    ]
+
+
+def test_an_empty_table_exports_its_header(spark, scratch):
+    empty = spark.createDataFrame([], "channel_id STRING, channel_title STRING, channel_description STRING")
+    path = exports.export_table(empty, "channels_dim", scratch)
+    back = files.read_csv(spark, path)
+    assert back.columns == ["channel_id", "channel_title", "description"] and back.count() == 0
+
+
 def test_load_handles_decimal_counters_and_appends(spark, scratch):
     csv_dir = os.path.join(scratch, "csv")
     os.makedirs(csv_dir)
