@@ -112,13 +112,34 @@ def parsed(data: bytes) -> dict:
     }
 
 
-def put(uri: str, chunks: Iterator[bytes]) -> None:
-    """Write a new file. Its name goes out with the task's result only, so what a lost task left is never read."""
-    system, path = opened(uri)
-    system.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with system.open_output_stream(path, compression=None) as out:
-        for chunk in chunks:
-            out.write(chunk)
+class Appended:
+    """New files in a folder, one after the other, each closed once it holds ``most`` bytes.
+
+    The names go out with the task's result only, so what a lost task left is never read.
+    """
+
+    def __init__(self, folder: str, suffix: str, most: int = 1 << 30) -> None:
+        self.folder, self.suffix, self.most = folder, suffix, most
+        self.uri, self.out, self.size = "", None, 0
+
+    def add(self, data: bytes) -> tuple[str, int]:
+        """Write ``data`` and return its file and offset."""
+        if self.out is None:
+            self.uri, self.size = f"{self.folder}/{uuid.uuid4().hex}{self.suffix}", 0
+            system, path = opened(self.uri)
+            system.create_dir(path.rsplit("/", 1)[0], recursive=True)
+            self.out = system.open_output_stream(path, compression=None)
+        place = self.uri, self.size
+        self.out.write(data)
+        self.size += len(data)
+        if self.size >= self.most:
+            self.close()
+        return place
+
+    def close(self) -> None:
+        if self.out is not None:
+            self.out.close()
+            self.out = None
 
 
 def schema_of(ddl: str) -> pa.Schema:
@@ -142,19 +163,18 @@ def write_archives(pages: DataFrame, folder: str, *, min_bytes: int = 0, date: s
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archives = Appended(folder, ".warc.gz")
         for batch in batches:
-            uri, offset, lines, members = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0, [], []
+            lines = []
             for row in batch.to_pylist():
                 digest = base64.b32encode(bytes.fromhex(row["hash"])).decode()
                 page = None if row["html"] is None else row["html"].encode()
                 member = record(row["page_id"], row["url"], digest, row["size"], page, row["leader"], date)
-                key = surt(row["url"])
+                key, (uri, offset) = surt(row["url"]), archives.add(member)
                 line = json.dumps([key, uri, offset, len(member)])
                 lines.append({"line": line, "surt": key, "file": uri, "offset": offset, "length": len(member)})
-                members.append(member)
-                offset += len(member)
-            put(uri, iter(members))
             yield pa.RecordBatch.from_pylist(lines, schema_of(ENTRY))
+        archives.close()
 
     return stage(rows.mapInArrow(write, ENTRY), "captures")
 
@@ -163,26 +183,25 @@ def write_index(captures: DataFrame, folder: str) -> str:
     """Sort the lines into compressed blocks and write the directory of their first keys; returns its folder."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uri, offset, blocks, entries, lines, first = f"{folder}/{uuid.uuid4().hex}.idx.gz", 0, [], [], [], ""
+        index, lines, first = Appended(folder, ".idx.gz"), [], ""
 
-        def close() -> None:
-            nonlocal offset, lines
+        def entry() -> dict:
             block = gzip.compress("\n".join(lines).encode(), 6, mtime=0)
-            entries.append({"first": first, "file": uri, "offset": offset, "length": len(block)})
-            blocks.append(block)
-            offset, lines = offset + len(block), []
+            uri, offset = index.add(block)
+            return {"first": first, "file": uri, "offset": offset, "length": len(block)}
 
         for batch in batches:
+            entries = []
             for key, line in zip(batch["surt"].to_pylist(), batch["line"].to_pylist()):
                 first = first if lines else key
                 lines.append(line)
                 if len(lines) == BLOCK_LINES:
-                    close()
-        if lines:
-            close()
-        if blocks:
-            put(uri, iter(blocks))
+                    entries.append(entry())
+                    lines = []
             yield pa.RecordBatch.from_pylist(entries, schema_of(DIRECTORY))
+        if lines:
+            yield pa.RecordBatch.from_pylist([entry()], schema_of(DIRECTORY))
+        index.close()
 
     # The place of the record breaks ties, so that one very frequent URL can fill many partitions.
     ordered = captures.repartitionByRange("surt", "file", "offset").sortWithinPartitions("surt", "file", "offset")
