@@ -74,75 +74,91 @@ def streaming_top_viewed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- merges into the archive's tables
+#
+# ``landed`` is the parsed landing folder, for callers that merge it into several tables; else it is parsed here.
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.parse_landing(tables.landing_files(spark, tables_dir))
+    return landing.parse_landing(tables.landing_files(spark, tables_dir)).drop("body")
 
 
-def merge_landing_video_facts(spark: SparkSession, tables_dir: str, table_dir: str) -> None:
+def merge_landing_video_facts(
+    spark: SparkSession, tables_dir: str, table_dir: str, landed: DataFrame | None = None
+) -> None:
     """Merge the landing folder's video facts into the keyed table at ``table_dir``."""
-    rows = flatten.build_video_fact(landing.counted_pages(_landed(spark, tables_dir), "video"))
+    rows = flatten.build_video_fact(landing.counted_pages(landed or _landed(spark, tables_dir), "video"))
     warehouse.merge_keyed_partitions(spark, table_dir, rows, ["video_id", "datetime"], VIDEO_COUNTERS,
                                      schemas.VIDEOS_FACT)
 
 
-def upsert_video_fact(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_video_fact(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, landed: DataFrame | None = None
+) -> DataFrame:
     """The keyed video facts of the archive with the newest landing folder merged in."""
     use_utc(spark)
     table_dir = f"{warehouse_dir or new_work_dir(spark, 'upsert')}/videos_fact"
     archive = videos_fact_of(tables.video_pages(spark, tables_dir))
     warehouse.merge_keyed_partitions(spark, table_dir, archive, ["video_id", "datetime"], VIDEO_COUNTERS,
                                      schemas.VIDEOS_FACT)
-    merge_landing_video_facts(spark, tables_dir, table_dir)
+    merge_landing_video_facts(spark, tables_dir, table_dir, landed)
     return spark.read.schema(f"{schemas.VIDEOS_FACT}, snapshot_date DATE").parquet(table_dir).select(*VIDEO_FACT_COLUMNS)
 
 
-def upsert_channel_fact(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_channel_fact(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, landed: DataFrame | None = None
+) -> DataFrame:
     """The keyed channel facts of the archive with the newest landing folder merged in."""
     use_utc(spark)
     table_dir = f"{warehouse_dir or new_work_dir(spark, 'upsert')}/channels_fact"
     order = [*CHANNEL_COUNTERS, "title"]
     archive = channels_fact_of(tables.channel_pages(spark, tables_dir))
     warehouse.merge_keyed_partitions(spark, table_dir, archive, ["channel_id", "datetime"], order, schemas.CHANNELS_FACT)
-    rows = flatten.build_channel_fact(landing.counted_pages(_landed(spark, tables_dir), "channel"))
+    rows = flatten.build_channel_fact(landing.counted_pages(landed or _landed(spark, tables_dir), "channel"))
     warehouse.merge_keyed_partitions(spark, table_dir, rows, ["channel_id", "datetime"], order, schemas.CHANNELS_FACT)
     return spark.read.schema(f"{schemas.CHANNELS_FACT}, snapshot_date DATE").parquet(table_dir).drop("snapshot_date")
 
 
-def merge_landing_video_dim(spark: SparkSession, tables_dir: str, table_dir: str) -> None:
+def merge_landing_video_dim(
+    spark: SparkSession, tables_dir: str, table_dir: str, landed: DataFrame | None = None
+) -> None:
     """Merge the landing folder's video items into the latest-row video dimension at ``table_dir``."""
-    items = flatten.video_items(landing.counted_pages(_landed(spark, tables_dir), "video"))
+    items = flatten.video_items(landing.counted_pages(landed or _landed(spark, tables_dir), "video"))
     warehouse.merge_latest_rows(spark, table_dir, items, "video_id", VIDEO_DIM_ORDER,
                                 f"{schemas.VIDEOS_DIM}, datetime TIMESTAMP_NTZ")
 
 
-def merge_landing_channel_dim(spark: SparkSession, tables_dir: str, table_dir: str) -> None:
+def merge_landing_channel_dim(
+    spark: SparkSession, tables_dir: str, table_dir: str, landed: DataFrame | None = None
+) -> None:
     """Merge the landing folder's channel items into the latest-row channel dimension."""
-    items = flatten.channel_items(landing.counted_pages(_landed(spark, tables_dir), "channel"))
+    items = flatten.channel_items(landing.counted_pages(landed or _landed(spark, tables_dir), "channel"))
     warehouse.merge_latest_rows(spark, table_dir, items, "channel_id", CHANNEL_DIM_ORDER,
                                 f"{schemas.CHANNELS_DIM}, datetime TIMESTAMP_NTZ")
 
 
-def upsert_video_dim(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_video_dim(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, landed: DataFrame | None = None
+) -> DataFrame:
     """The current video dimension of the archive, upserted with the newest landing folder's items."""
     use_utc(spark)
     table_dir = f"{warehouse_dir or new_work_dir(spark, 'upsert')}/videos_dim"
     ddl = f"{schemas.VIDEOS_DIM}, datetime TIMESTAMP_NTZ"
     archive = flatten.video_items(tables.video_pages(spark, tables_dir))
     warehouse.merge_latest_rows(spark, table_dir, archive, "video_id", VIDEO_DIM_ORDER, ddl)
-    merge_landing_video_dim(spark, tables_dir, table_dir)
+    merge_landing_video_dim(spark, tables_dir, table_dir, landed)
     return spark.read.schema(ddl).parquet(table_dir).select("video_id", "channel_id", "published_at", "title")
 
 
-def upsert_channel_dim(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_channel_dim(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, landed: DataFrame | None = None
+) -> DataFrame:
     """The current channel dimension of the archive, upserted with the newest landing folder's items."""
     use_utc(spark)
     table_dir = f"{warehouse_dir or new_work_dir(spark, 'upsert')}/channels_dim"
     ddl = f"{schemas.CHANNELS_DIM}, datetime TIMESTAMP_NTZ"
     archive = flatten.channel_items(tables.channel_pages(spark, tables_dir))
     warehouse.merge_latest_rows(spark, table_dir, archive, "channel_id", CHANNEL_DIM_ORDER, ddl)
-    merge_landing_channel_dim(spark, tables_dir, table_dir)
+    merge_landing_channel_dim(spark, tables_dir, table_dir, landed)
     return spark.read.schema(ddl).parquet(table_dir).select(F.col("channel_id"), "channel_title", "channel_description")
 
 
@@ -156,12 +172,14 @@ def refresh_reports(spark: SparkSession, tables_dir: str, warehouse_dir: str | N
     each report is written as CSV to its folder ``reports``; running the job again on
     the same files changes neither. Returns the most-viewed report.
     """
+    use_utc(spark)
     warehouse_dir = warehouse_dir or new_work_dir(spark, "refresh")
+    landed = stage(_landed(spark, tables_dir), "landed")
     merged = Star(
-        videos_fact=upsert_video_fact(spark, tables_dir, warehouse_dir),
-        videos_dim=upsert_video_dim(spark, tables_dir, warehouse_dir),
-        channels_fact=upsert_channel_fact(spark, tables_dir, warehouse_dir),
-        channels_dim=upsert_channel_dim(spark, tables_dir, warehouse_dir),
+        videos_fact=upsert_video_fact(spark, tables_dir, warehouse_dir, landed),
+        videos_dim=upsert_video_dim(spark, tables_dir, warehouse_dir, landed),
+        channels_fact=upsert_channel_fact(spark, tables_dir, warehouse_dir, landed),
+        channels_dim=upsert_channel_dim(spark, tables_dir, warehouse_dir, landed),
     )
     top = stage(reports.top_viewed_report(merged.videos_fact, merged.videos_dim, merged.channels_dim), "top-viewed")
     answers = {
