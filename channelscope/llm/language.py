@@ -3,7 +3,8 @@
 The filter is a Bloom filter whose slots hold a bit for every language, so one look
 at the slots of an n-gram returns all languages that contain it. A text is judged by
 how many of its n-grams each language has, corrected for what the filter returns by
-chance: a language that fills more slots is found more often in any text.
+chance: a language that fills more slots is found more often in any text. Shorter
+n-grams decide on texts whose longest ones say nothing, down to single letters.
 """
 
 from __future__ import annotations
@@ -34,20 +35,29 @@ def letters() -> np.ndarray:
     return table
 
 
-def grams(text: str | None) -> np.ndarray:
-    """Hashes of the letter n-grams of a text, words apart by a space; none without letters."""
-    codes = letters()[np.frombuffer(f" {text or ''}  ".encode("utf-32-le", "replace"), np.uint32)]
-    codes = codes[(codes != 32) | (np.roll(codes, 1) != 32)].astype(np.uint64)
-    n = len(codes) - GRAM + 1
-    if n < 1:
-        return np.zeros(0, np.uint64)
-    h = np.zeros(n, np.uint64)
-    for k in range(GRAM):
+def spelled(text: str | None) -> np.ndarray:
+    """The letters of a text, with one space before, between and after its words; nothing without letters."""
+    codes = letters()[np.frombuffer(f" {text or ''} ".encode("utf-32-le", "replace"), np.uint32)]
+    codes = codes[np.append(True, (codes[1:] != 32) | (codes[:-1] != 32))].astype(np.uint64)
+    return codes if len(codes) > 1 else codes[:0]
+
+
+def grams(codes: np.ndarray, size: int = GRAM) -> np.ndarray:
+    """Hashes of the n-grams of ``size`` letters and spaces."""
+    n = max(0, len(codes) - size + 1)
+    h = np.full(n, GRAM - size, np.uint64)
+    for k in range(size if n else 0):
         h = (h + codes[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
         h ^= h >> np.uint64(29)
     return h
 
 
+def all_grams(text: str | None) -> np.ndarray:
+    """Hashes of the distinct n-grams of a text, of every size."""
+    codes = spelled(text)
+    return np.unique(np.concatenate([grams(codes, size) for size in range(1, GRAM + 1)]))
+
+
 def slots(hashes: np.ndarray, bits: int, looks: int) -> list[np.ndarray]:
     """The slots of each n-gram, one array for each look, in a filter of 2^bits slots."""
     low = (1 << bits) - 1
@@ -56,7 +66,10 @@ def slots(hashes: np.ndarray, bits: int, looks: int) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """Languages in the order of their bits, the slots, and how many looks an n-gram takes."""
+    """Languages in the order of their bits, the slots, and how many looks an n-gram takes.
+
+    The most frequent language comes first and wins ties.
+    """
 
     languages: list[str]
     masks: np.ndarray
@@ -67,15 +80,25 @@ class LanguageFilter:
         self.by_chance = filled**self.looks
 
     def classify(self, text: str | None) -> tuple[str, float]:
-        """The language with most n-grams beyond chance, and its share among all languages."""
-        hashes = grams(text)
-        if not len(hashes) or not self.languages:
+        """The language with most n-grams beyond chance, and its share among all languages.
+
+        A text in letters that no language has gets the most frequent language, with share 0.
+        """
+        codes = spelled(text)
+        if not len(codes) or not self.languages:
             return UNKNOWN, 0.0
+        for size in range(GRAM, 0, -1):
+            true = self.beyond_chance(grams(codes if size > 1 else codes[codes != 32], size)).round(6)
+            if true.any():
+                best = int(np.argmax(true))
+                return self.languages[best], float(true[best] / true.sum())
+        return self.languages[0], 0.0
+
+    def beyond_chance(self, hashes: np.ndarray) -> np.ndarray:
+        """How many of the n-grams each language has, less those found by chance."""
         masks = np.bitwise_and.reduce([self.masks[s] for s in slots(hashes, len(self.masks).bit_length() - 1, self.looks)])
         found = np.array([np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(self.languages))])
-        true = np.maximum(0, found - len(hashes) * self.by_chance) / np.maximum(1e-9, 1 - self.by_chance)
-        best = int(np.argmax(true))
-        return self.languages[best], float(true[best] / true.sum()) if true.sum() else 0.0
+        return np.maximum(0, found - len(hashes) * self.by_chance) / np.maximum(1e-9, 1 - self.by_chance)
 
 
 def learn(
@@ -101,7 +124,7 @@ def learn(
     ready_for_python(labelled.sparkSession)
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    languages = sorted(r["lang"] for r in counts)
+    languages = [r["lang"] for r in counts]
     if not languages:
         return LanguageFilter([], np.zeros(1 << bits, np.uint64), looks)
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], sample_per_language / r["count"])])
@@ -112,7 +135,7 @@ def learn(
     def distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bit = batch["bit"].to_numpy()
-            held = [np.unique(grams(t.as_py())) for t in batch["text"]]
+            held = [all_grams(t.as_py()) for t in batch["text"]]
             every = np.rec.fromarrays([np.concatenate(held).view(np.int64), np.repeat(bit, [len(h) for h in held])], names="gram,bit")
             found, n = np.unique(every, return_counts=True)
             yield pa.RecordBatch.from_arrays(
@@ -146,8 +169,9 @@ def learn(
 def identify(df: DataFrame, model: LanguageFilter, text: str = "text") -> DataFrame:
     """Add ``language``, a struct of ``lang_pred`` and ``score`` (0 to 1).
 
-    Texts that are NULL or hold no letter are ``und`` with score 0. Only the text
-    is looked at, and all of it. A column named ``language`` is replaced.
+    Texts that are NULL or hold no letter are ``und`` with score 0; so are all texts
+    if ``model`` has no languages. Only the text is looked at, and all of it. A column
+    named ``language`` is replaced.
     """
     ready_for_python(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)

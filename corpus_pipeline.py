@@ -15,10 +15,12 @@ from channelscope.llm.common import ready_for_python, words_of
 from channelscope.session import stage
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told; those without letters go. ``lang`` becomes the language found."""
-    found = language.identify(docs, language.learn(docs)).where(F.col("language.lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.col("language.lang_pred")).select(docs.columns)
+def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that have a letter. ``lang`` becomes the language found; without any labels to learn from it stays."""
+    found = language.identify(docs, language.learn(docs))
+    told = F.col("language.lang_pred") != language.UNKNOWN
+    kept = found.where(told | F.col("text").rlike(r"\p{L}"))
+    return kept.withColumn("lang", F.when(told, F.col("language.lang_pred")).otherwise(F.col("lang"))).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +46,7 @@ def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", known_language),
+    ("language", with_language),
     ("near_duplicates", without_near_duplicates),
     ("pseudonyms", with_pseudonyms),
     ("mix", mixed_sources),

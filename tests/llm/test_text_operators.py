@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from channelscope.llm import language, license_scan, line_quality, pieces, queries, repeats, simhash
 
 
@@ -150,6 +151,23 @@ def test_languages_of_odd_texts(documents, odd_documents, no_documents):
     assert language.learn(no_documents).classify("some text") == ("und", 0.0)
 
 
+def test_one_letter_is_enough(spark):
+    texts = {"en": "this is a house and we go to it", "zh": "你好 我们 去 学校", "de": "das ist ein haus und wir gehen"}
+    rows = [(f"{t} {i}", lang) for lang, t in texts.items() for i in range(9 if lang == "en" else 5)]
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"))
+    short = {"你好": "zh", "校": "zh", "A.": "en", "It": "en", "wir": "de", "Ж": "en"}
+    assert {t: model.classify(t)[0] for t in short} == short
+    assert all(model.classify(t) == ("und", 0.0) for t in ("12.", "", None, "?!"))
+
+
+@pytest.mark.parametrize("lang", ["en", None])
+def test_corpus_keeps_all_documents_with_letters(spark, lang):
+    rows = [(1, "Re.", lang), (2, "A.", lang), (3, "some longer text", lang), (4, "12 + 3", lang), (5, None, lang), (6, "你好", lang)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.STAGES[0][1](spark, docs, "")
+    assert {(r["doc_id"], r["lang"]) for r in kept.collect()} == {(i, lang) for i in (1, 2, 3, 6)}
+
+
 def test_units_merged_side_by_side_equal_the_agenda():
     vocabulary = pieces.Vocabulary(queries.tokenizer_model())
     # Made-up words: short, repeated letters, longer than the side-by-side limit, and characters without a piece.
