@@ -7,6 +7,10 @@ permutation depends on the key only, so equal values stay equal across documents
 and different ones stay different. Mail names and credentials are permuted over
 letters and digits in the same way.
 
+Card numbers are settled first, by their check digit, since only it tells where a
+card number ends when other numbers stand beside it. All else is looked for in
+what lies between them.
+
 All steps are built-in SQL functions.
 """
 
@@ -27,10 +31,15 @@ ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
+#: Card numbers as they are usually written, also beside other numbers; two patterns, as both can fit at one place.
+CARD_START, CARD_END = r"(?<!\w)(?<!(?<!\d)-)", r"(?!\w|-\D)"
+USUAL_CARD = r"\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+LONG_CARD = r"\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{3}"
+NO_CARD = rf"(?<![\w-])(?!0)(?:{USUAL_CARD})(?![\w-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])|(?<![\w+])\+\d{8,15}(?!\w)"
 ACCESS_KEY = r"(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)"
 SECRET = r"(?<!\w)(?:password|passwd|secret|token|api_key)(?: = |=|: )\"?[A-Za-z0-9]{12,128}"
-NUMBERS = "|".join([ADDRESS, DATE, SOCIAL, CARD, PHONE])
+NUMBERS = "|".join([ADDRESS, DATE, SOCIAL, NO_CARD, PHONE])
 ANY_KIND = f"(?=[0-9+(])(?:{NUMBERS})|(?=[aApst])(?:{ACCESS_KEY}|{SECRET})|{MAIL}"
 
 
@@ -143,12 +152,35 @@ def social(found: Column, key: str) -> Column:
     )
 
 
+def is_card(found: Column) -> Column:
+    """True if the check digit is right."""
+    return F.call_function("luhn_check", F.regexp_replace(found, "[ -]", ""))
+
+
+def one_of(cards: Column) -> Column:
+    """A pattern for card numbers as they are written in ``cards``."""
+    return F.concat(F.lit(f"{CARD_START}(?:"), F.array_join(cards, "|"), F.lit(f"){CARD_END}"))
+
+
+def cards_in(text: Column) -> Column:
+    """The card numbers of a text, those in usual groups first; other groups count only apart from these."""
+    ahead = lambda form: F.regexp_extract_all(text, F.lit(f"{CARD_START}(?=({form}){CARD_END})"), F.lit(1))
+    usual = F.filter(F.concat(ahead(USUAL_CARD), ahead(LONG_CARD)), is_card)
+
+    def with_others(cards: Column) -> Column:
+        rest = F.when(F.size(cards) == 0, text).otherwise(F.regexp_replace(text, one_of(cards), F.lit(",")))
+        return F.array_distinct(F.concat(cards, F.filter(F.regexp_extract_all(rest, F.lit(CARD), F.lit(0)), is_card)))
+
+    none = F.array().cast("array<string>")
+    return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), let(usual, with_others)).otherwise(none)
+
+
 def card(found: Column, key: str) -> Column:
     """A payment card number with a right check digit; the new one has a right one as well."""
     digits = F.regexp_replace(found, "[ -]", "")
     payload = permute_text(F.left(digits, F.length(digits) - 1), DIGITS, key, "card")
     checked = lambda p: F.concat(p, F.filter(F.array(*map(F.lit, DIGITS)), lambda d: F.call_function("luhn_check", F.concat(p, d)))[0])
-    return F.when(F.call_function("luhn_check", digits), refill(found, let(payload, checked)))
+    return refill(found, let(payload, checked))
 
 
 def phone(found: Column, key: str) -> Column:
@@ -172,7 +204,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(found.rlike(whole(ADDRESS)), address(found, key))
         .when(found.rlike(whole(DATE)), date(found, key))
         .when(found.rlike(whole(SOCIAL)), social(found, key))
-        .when(found.rlike(whole(CARD)), card(found, key))
+        .when(found.rlike(whole(NO_CARD)), found)
         .when(found.rlike(whole(PHONE)), phone(found, key))
         .when(found.rlike(whole(ACCESS_KEY)), access)
         .otherwise(secret(found, key))
@@ -188,18 +220,33 @@ def pseudonymise(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     replaced. Repeated rows get equal pseudonyms.
     """
     whole_text = F.col(text)
-    found = F.coalesce(F.regexp_extract_all(whole_text, F.lit(ANY_KIND), F.lit(0)), F.array().cast("array<string>"))
 
-    def replaced(items: Column) -> Column:
-        def joined(new: Column) -> Column:
-            pieces = F.zip_with(F.split(whole_text, ANY_KIND, -1), new, lambda gap, p: F.concat(gap, F.coalesce(p, F.lit(""))))
+    def replaced(part: Column) -> Column:
+        """A text without card numbers, and how many findings were replaced in it."""
+
+        def joined(items: Column, new: Column) -> Column:
+            pieces = F.zip_with(F.split(part, ANY_KIND, -1), new, lambda gap, p: F.concat(gap, F.coalesce(p, F.lit(""))))
             changed = F.filter(F.zip_with(items, new, lambda a, b: a != b), lambda x: x)
             return F.struct(F.array_join(pieces, "").alias("text"), F.size(changed).alias("n"))
 
-        return let(F.transform(items, lambda x: pseudonym(x, key)), joined)
-
-    unchanged = F.struct(whole_text.alias("text"), F.lit(0).alias("n"))
-    result = let(found, lambda items: F.when(F.size(items) == 0, unchanged).otherwise(replaced(items)))
+        unchanged = F.struct(part.alias("text"), F.lit(0).alias("n"))
+        return let(F.regexp_extract_all(part, F.lit(ANY_KIND), F.lit(0)), lambda items: F.when(F.size(items) == 0, unchanged).otherwise(
+            let(F.transform(items, lambda x: pseudonym(x, key)), lambda new: joined(items, new))
+        ))
+
+    def around(cards: Column) -> Column:
+        """The text with its card numbers and all between them replaced."""
+        none = F.size(cards) == 0
+        parts = F.transform(F.when(none, F.array(whole_text)).otherwise(F.split(whole_text, one_of(cards), -1)), replaced)
+        found = F.when(none, cards).otherwise(F.regexp_extract_all(whole_text, one_of(cards), F.lit(0)))
+        new = F.transform(found, lambda x: card(x, key))
+        return let(parts, lambda parts: let(new, lambda new: F.struct(
+            F.array_join(F.zip_with(parts, new, lambda part, c: F.concat(part["text"], F.coalesce(c, F.lit("")))), "").alias("text"),
+            F.aggregate(parts, F.size(new), lambda n, part: n + part["n"]).alias("n"),
+        )))
+
+    nothing = F.struct(whole_text.alias("text"), F.lit(0).alias("n"))
+    result = F.when(whole_text.isNull(), nothing).otherwise(let(cards_in(whole_text), around))
     return df.withColumn("n_pseudonyms", result).withColumns(
         {text: F.col("n_pseudonyms.text"), "n_pseudonyms": F.col("n_pseudonyms.n")}
     )
