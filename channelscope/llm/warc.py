@@ -6,7 +6,7 @@ revisit records that refer to it.
 
 The index has two levels. Its lines, one per capture, are sorted by the URL with the
 host reversed and packed into compressed blocks. A sparse directory holds the first
-line of each block. A lookup searches the directory, reads only the blocks that can
+and last key of each block. A lookup searches the directory, reads only the blocks that can
 hold the URL, and then only the byte ranges of the records found.
 
 Archives and index lie in a folder that all executors reach; files are read and
@@ -180,20 +180,20 @@ def write_archives(pages: DataFrame, folder: str, *, min_bytes: int = 0, date: s
 
 
 def write_index(captures: DataFrame, folder: str) -> str:
-    """Sort the lines into compressed blocks and write the directory of their first keys; returns its folder."""
+    """Sort the lines into compressed blocks and write the directory of their first and last keys; returns its folder."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, lines, first = Appended(folder, ".idx.gz"), [], ""
+        index, lines, first, last = Appended(folder, ".idx.gz"), [], "", ""
 
         def entry() -> dict:
             block = gzip.compress("\n".join(lines).encode(), 6, mtime=0)
             uri, offset = index.add(block)
-            return {"first": first, "file": uri, "offset": offset, "length": len(block)}
+            return {"first": first, "last": last, "file": uri, "offset": offset, "length": len(block)}
 
         for batch in batches:
             entries = []
             for key, line in zip(batch["surt"].to_pylist(), batch["line"].to_pylist()):
-                first = first if lines else key
+                first, last = first if lines else key, key
                 lines.append(line)
                 if len(lines) == BLOCK_LINES:
                     entries.append(entry())
@@ -210,15 +210,15 @@ def write_index(captures: DataFrame, folder: str) -> str:
     return directory
 
 
-DIRECTORY = "first string, file string, offset long, length long"
+DIRECTORY = "first string, last string, file string, offset long, length long"
 
 
 @cache
-def directory_at(uri: str) -> tuple[list[str], list[dict]]:
-    """The block directory in the order of keys, read once by each Python worker."""
+def directory_at(uri: str) -> tuple[list[str], list[str], list[dict]]:
+    """First keys, last keys and blocks in the order of the index, read once by each Python worker."""
     system, path = opened(uri)
-    rows = sorted(pq.read_table(path, filesystem=system).to_pylist(), key=lambda r: (r["first"], r["file"], r["offset"]))
-    return [r["first"] for r in rows], rows
+    rows = sorted(pq.read_table(path, filesystem=system).to_pylist(), key=lambda r: (r["first"], r["last"]))
+    return [r["first"] for r in rows], [r["last"] for r in rows], rows
 
 
 def ranges(rows: list[dict]) -> Iterator[bytes]:
@@ -248,11 +248,11 @@ def lookup(urls: DataFrame, directory: str) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"surt": pa.array(map(surt, batch["url"].to_pylist()), pa.string())})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, blocks = directory_at(directory)
+        first, last, blocks = directory_at(directory)
         for batch in batches:
             hit: set[int] = set()
             for key in batch["surt"].to_pylist():
-                hit.update(range(max(0, bisect_left(first, key) - 1), bisect_right(first, key)))
+                hit.update(range(bisect_left(last, key), bisect_right(first, key)))
             yield pa.RecordBatch.from_pylist([blocks[i] for i in sorted(hit)], schema_of(DIRECTORY))
 
     def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
