@@ -28,19 +28,27 @@ ANY_CASE = UPPER_DIGITS + "abcdefghijklmnopqrstuvwxyz"
 
 MAIL = r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
-DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)"
+DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?:(?=[Tt]\d{2})|(?![\w/-]|\.\d))"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
+CARD = r"(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-])"
 #: Card numbers as they are usually written, also beside other numbers; two patterns, as both can fit at one place.
 CARD_START, CARD_END = r"(?<!\w)(?<!(?<!\d)-)", r"(?!\w|-\D)"
 USUAL_CARD = r"\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 LONG_CARD = r"\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{3}"
 NO_CARD = rf"(?<![\w-])(?!0)(?:{USUAL_CARD})(?![\w-])"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])|(?<![\w+])\+\d{8,15}(?!\w)"
+#: Pairs of digits, after a country or trunk code or alone; a longer row of pairs without a code is a list of numbers.
+PAIRS = (
+    r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d{1,2}|0\d)(?<by>[ .-])\d{2}(?:\k<by>\d{2}){2,3}(?![\w-])"
+    r"|(?<![\w+])(?<!\d[ .-])[1-9]\d(?<sep>[ .-])\d{2}(?:\k<sep>\d{2}){2,3}(?![\w-]|[ .-]\d{2}(?!\d))"
+)
+GROUPS = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])"
+#: Any other groups after a country code, or groups of two and three after a trunk code.
+CODED = r"(?<![\w+])\+\d{8,15}(?!\w)|(?<![\w+])\+\d(?:[ .()-]{0,3}\d){7,14}(?!\w)|(?<![\w+])0\d{1,3}(?:[ .-]\d{2,3}){2,4}(?![\w-])"
+PHONE = f"{PAIRS}|{GROUPS}|{CODED}"
 ACCESS_KEY = r"(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)"
-SECRET = r"(?<!\w)(?:password|passwd|secret|token|api_key)(?: = |=|: )\"?[A-Za-z0-9]{12,128}"
+SECRET = r"(?<!\w)(?i:password|passwd|secret|token|api_key)(?: = |=|: )\"?[A-Za-z0-9]{12,128}"
 NUMBERS = "|".join([ADDRESS, DATE, SOCIAL, NO_CARD, PHONE])
-ANY_KIND = f"(?=[0-9+(])(?:{NUMBERS})|(?=[aApst])(?:{ACCESS_KEY}|{SECRET})|{MAIL}"
+ANY_KIND = f"(?=[0-9+(])(?:{NUMBERS})|(?=[aApPsStT])(?:{ACCESS_KEY}|{SECRET})|{MAIL}"
 
 
 def keyed(key: str, *parts: Column) -> Column:
@@ -163,12 +171,13 @@ def one_of(cards: Column) -> Column:
 
 
 def cards_in(text: Column) -> Column:
-    """The card numbers of a text, those in usual groups first; other groups count only apart from these."""
+    """The card numbers of a text, those in usual groups first; other groups count only apart from these and from phone numbers in pairs."""
     ahead = lambda form: F.regexp_extract_all(text, F.lit(f"{CARD_START}(?=({form}){CARD_END})"), F.lit(1))
     usual = F.filter(F.concat(ahead(USUAL_CARD), ahead(LONG_CARD)), is_card)
 
     def with_others(cards: Column) -> Column:
         rest = F.when(F.size(cards) == 0, text).otherwise(F.regexp_replace(text, one_of(cards), F.lit(",")))
+        rest = F.regexp_replace(rest, PAIRS, ",")
         return F.array_distinct(F.concat(cards, F.filter(F.regexp_extract_all(rest, F.lit(CARD), F.lit(0)), is_card)))
 
     none = F.array().cast("array<string>")
