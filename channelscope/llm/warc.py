@@ -35,6 +35,7 @@ from channelscope.llm.common import ready_for_python
 from channelscope.session import new_work_dir, stage
 
 BLOCK_LINES = 2000
+BATCH_BYTES = 4 << 20
 NO_ID = 1 << 64
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 ENTRY = "line string, surt string, file string, offset long, length long"
@@ -235,6 +236,19 @@ def ranges(rows: list[dict]) -> Iterator[bytes]:
         source.close()
 
 
+def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records at the places found, in batches that end once their pages reach ``BATCH_BYTES``."""
+    for batch in batches:
+        records, size = [], 0
+        for data in ranges(sorted(batch.to_pylist(), key=lambda r: (r["file"], r["offset"]))):
+            records.append(parsed(data))
+            size += 0 if records[-1]["html"] is None else records[-1]["payload_bytes"]
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(records, schema_of(RECORD))
+                records, size = [], 0
+        yield pa.RecordBatch.from_pylist(records, schema_of(RECORD))
+
+
 def lookup(urls: DataFrame, directory: str) -> DataFrame:
     """All captures of the URLs in column ``url``, as records read back from the archives.
 
@@ -261,11 +275,6 @@ def lookup(urls: DataFrame, directory: str) -> DataFrame:
                 lines = [json.loads(line) for line in gzip.decompress(block).decode().split("\n")]
                 yield pa.RecordBatch.from_pylist([dict(zip(("surt", "file", "offset", "length"), line)) for line in lines], schema_of(FOUND))
 
-    def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = sorted(batch.to_pylist(), key=lambda r: (r["file"], r["offset"]))
-            yield pa.RecordBatch.from_pylist([parsed(data) for data in ranges(rows)], schema_of(RECORD))
-
     parallel = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = stage(urls.select("url").distinct().mapInArrow(keys_of, "surt string").distinct(), "keys")
     blocks = keys.mapInArrow(search, DIRECTORY).distinct().repartition(parallel)
