@@ -22,7 +22,7 @@ from channelscope.llm.common import ready_for_python
 
 UNKNOWN = "und"
 GRAM = 4
-MAX_LANGUAGES = 64
+WORD = 64
 
 
 @cache
@@ -66,7 +66,7 @@ def slots(hashes: np.ndarray, bits: int, looks: int) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """Languages in the order of their bits, the slots, and how many looks an n-gram takes.
+    """Languages in the order of their bits, the slots with a word for every 64 languages, and how many looks an n-gram takes.
 
     The most frequent language comes first and wins ties.
     """
@@ -76,9 +76,14 @@ class LanguageFilter:
     looks: int
 
     def __post_init__(self) -> None:
-        filled = np.array([np.mean((self.masks >> np.uint64(i)) & np.uint64(1)) for i in range(len(self.languages))])
+        filled = np.array([np.mean(self.holding(self.masks, i)) for i in range(len(self.languages))])
         self.by_chance = filled**self.looks
 
+    @staticmethod
+    def holding(masks: np.ndarray, i: int) -> np.ndarray:
+        """Which of the masks have the bit of language ``i``."""
+        return masks[:, i // WORD] & np.uint64(1 << i % WORD) != 0
+
     def classify(self, text: str | None) -> tuple[str, float]:
         """The language with most n-grams beyond chance, and its share among all languages.
 
@@ -97,7 +102,7 @@ class LanguageFilter:
     def beyond_chance(self, hashes: np.ndarray) -> np.ndarray:
         """How many of the n-grams each language has, less those found by chance."""
         masks = np.bitwise_and.reduce([self.masks[s] for s in slots(hashes, len(self.masks).bit_length() - 1, self.looks)])
-        found = np.array([np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(self.languages))])
+        found = np.array([np.count_nonzero(self.holding(masks, i)) for i in range(len(self.languages))])
         return np.maximum(0, found - len(hashes) * self.by_chance) / np.maximum(1e-9, 1 - self.by_chance)
 
 
@@ -118,15 +123,15 @@ def learn(
     by a hash of the text. An n-gram counts for a language if at least ``min_share``
     of its texts hold it, and at least ``min_ratio`` times the share of the language
     that uses it most; so passages in a foreign language do no harm. The driver
-    receives at most 2^bits slots, whatever the input. Of more than 64 languages, the
-    most frequent are learned. Texts or labels that are NULL are left out.
+    receives at most 2^bits slots for every 64 languages, whatever the input. Texts or
+    labels that are NULL are left out.
     """
     ready_for_python(labelled.sparkSession)
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = [r["lang"] for r in counts]
     if not languages:
-        return LanguageFilter([], np.zeros(1 << bits, np.uint64), looks)
+        return LanguageFilter([], np.zeros((1 << bits, 1), np.uint64), looks)
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], sample_per_language / r["count"])])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     index = F.create_map(*[F.lit(x) for i, name in enumerate(languages) for x in (name, i)])
@@ -151,18 +156,19 @@ def learn(
     total = F.create_map(*[F.lit(x) for i in range(len(languages)) for x in (i, float(texts.get(i, 1)))])
     shares = uses.where("gram is not null").withColumn("share", F.col("n") / total[F.col("bit")]).where(F.col("share") >= min_share)
     top = shares.groupBy("gram").agg(F.collect_list(F.struct("bit", "share")).alias("by"), F.max("share").alias("most"))
-    used = top.select("gram", F.filter("by", lambda x: x["share"] >= min_ratio * F.col("most")).alias("by"))
-    mask = F.aggregate("by", F.lit(0).cast("long"), lambda a, x: a.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), x["bit"])))
+    used = top.select("gram", F.explode(F.filter("by", lambda x: x["share"] >= min_ratio * F.col("most"))["bit"]).alias("bit"))
 
     def to_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bit = batch["bit"].to_numpy()
+            word, mask = pa.array(bit // WORD), pa.array((np.uint64(1) << (bit % WORD).astype(np.uint64)).view(np.int64))
             for slot in slots(batch["gram"].to_numpy().view(np.uint64), bits, looks):
-                yield pa.RecordBatch.from_arrays([pa.array(slot), batch["mask"]], ["slot", "mask"])
+                yield pa.RecordBatch.from_arrays([pa.array(slot), word, mask], ["slot", "word", "mask"])
 
-    filled = used.select("gram", mask.alias("mask")).mapInArrow(to_slots, "slot long, mask long")
-    table = filled.groupBy("slot").agg(F.bit_or("mask").alias("mask")).toPandas()
-    masks = np.zeros(1 << bits, np.uint64)
-    masks[table["slot"].to_numpy(np.int64)] = table["mask"].to_numpy(np.int64).view(np.uint64)
+    filled = used.mapInArrow(to_slots, "slot long, word int, mask long")
+    table = filled.groupBy("slot", "word").agg(F.bit_or("mask").alias("mask")).toPandas()
+    masks = np.zeros((1 << bits, -(-len(languages) // WORD)), np.uint64)
+    masks[table["slot"].to_numpy(np.int64), table["word"].to_numpy(np.int64)] = table["mask"].to_numpy(np.int64).view(np.uint64)
     return LanguageFilter(languages, masks, looks)
 
 

@@ -160,6 +160,13 @@ def test_one_letter_is_enough(spark):
     assert all(model.classify(t) == ("und", 0.0) for t in ("12.", "", None, "?!"))
 
 
+def test_more_than_64_languages(spark):
+    # Made-up languages, each with three words of its own.
+    words = {f"l{i:03}": " ".join(chr(97 + i // 26) + chr(97 + i % 26) + end for end in ("kato", "mire", "supo")) for i in range(150)}
+    model = language.learn(spark.createDataFrame([(t, lang) for lang, t in words.items()], "text string, lang string"))
+    assert {lang: model.classify(t)[0] for lang, t in words.items()} == {lang: lang for lang in words}
+
+
 @pytest.mark.parametrize("lang", ["en", None])
 def test_corpus_keeps_all_documents_with_letters(spark, lang):
     rows = [(1, "Re.", lang), (2, "A.", lang), (3, "some longer text", lang), (4, "12 + 3", lang), (5, None, lang), (6, "你好", lang)]
