@@ -68,7 +68,7 @@ def slots(hashes: np.ndarray, bits: int, looks: int) -> list[np.ndarray]:
 class LanguageFilter:
     """Languages in the order of their bits, the slots with a word for every 64 languages, and how many looks an n-gram takes.
 
-    The most frequent language comes first and wins ties.
+    The language with most texts comes first and wins ties.
     """
 
     languages: list[str]
@@ -87,7 +87,7 @@ class LanguageFilter:
     def classify(self, text: str | None) -> tuple[str, float]:
         """The language with most n-grams beyond chance, and its share among all languages.
 
-        A text in letters that no language has gets the most frequent language, with share 0.
+        A text in letters that no language has gets the language with most texts, with share 0.
         """
         codes = spelled(text)
         if not len(codes) or not self.languages:
@@ -119,8 +119,8 @@ def learn(
 ) -> LanguageFilter:
     """Fit a filter on labelled texts.
 
-    Fits on a sample of about ``sample_per_language`` texts of each language, chosen
-    by a hash of the text. An n-gram counts for a language if at least ``min_share``
+    Fits on a sample of about ``sample_per_language`` different texts of each language,
+    chosen by a hash of the text; copies count once. An n-gram counts for a language if at least ``min_share``
     of its texts hold it, and at least ``min_ratio`` times the share of the language
     that uses it most; so passages in a foreign language do no harm. The driver
     receives at most 2^bits slots for every 64 languages, whatever the input. Texts or
@@ -128,14 +128,15 @@ def learn(
     """
     ready_for_python(labelled.sparkSession)
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    different = rows.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    counts = different.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = [r["lang"] for r in counts]
     if not languages:
         return LanguageFilter([], np.zeros((1 << bits, 1), np.uint64), looks)
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], sample_per_language / r["count"])])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     index = F.create_map(*[F.lit(x) for i, name in enumerate(languages) for x in (name, i)])
-    sample = rows.where(draw < share[F.col("lang")]).select("text", index[F.col("lang")].alias("bit"))
+    sample = rows.where(draw < share[F.col("lang")]).distinct().select("text", index[F.col("lang")].alias("bit"))
 
     def distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

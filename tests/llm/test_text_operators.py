@@ -167,6 +167,13 @@ def test_more_than_64_languages(spark):
     assert {lang: model.classify(t)[0] for lang, t in words.items()} == {lang: lang for lang in words}
 
 
+def test_copies_count_once_in_learning(spark):
+    # Made up: a notice copied so often that the words of the other texts are rare among all rows.
+    rows = [("zzyx qqwv", "en")] * 3000 + [(f"house number {i}", "en") for i in range(20)] + [(f"haus nummer {i} {'x' * i}", "de") for i in range(20)]
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"), sample_per_language=4000)
+    assert model.classify("house") == ("en", 1.0) and model.classify("haus")[0] == "de"
+
+
 @pytest.mark.parametrize("lang", ["en", None])
 def test_corpus_keeps_all_documents_with_letters(spark, lang):
     rows = [(1, "Re.", lang), (2, "A.", lang), (3, "some longer text", lang), (4, "12 + 3", lang), (5, None, lang), (6, "你好", lang)]
