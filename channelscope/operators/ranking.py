@@ -2,15 +2,17 @@
 
 A plain ``rank() OVER (PARTITION BY channel_id ...)`` sends every row of a
 channel to one task. One channel can hold a third of all video snapshots, so a
-full ranking deals out rows by ranges of volume instead:
+full ranking places distinct values instead of rows:
 
-1. rows are range-partitioned by group and value and written once with the number
-   of their range. A large group fills many ranges, small groups share one, and
-   equal values always fall into the same range, so ties are never split;
-2. rows per ``(group, range)`` are counted, and a running sum over the ranges of a
-   group gives the number of rows ranked before each;
-3. the window runs per ``(group, range)``, and the position is the offset of the
-   range plus the position inside it.
+1. rows are counted per group and value, which combines before the shuffle, so a
+   value that a hot group repeats a million times is one row from there on;
+2. the distinct values are range-partitioned by group and value. A large group
+   fills many ranges, small groups share one;
+3. a running sum inside each range, plus the sum over the ranges before it, gives
+   the number of rows ordered before each value, and from it the rank.
+
+The same counts give exact medians (:func:`median_within`). Row numbers deal out
+rows by ranges of the value and its tie-breakers in the same way.
 
 Top-k per group (``ranking <= k``) does not need a full ranking: a rank
 window followed by that filter becomes Catalyst's ``WindowGroupLimit``, which
@@ -39,50 +41,80 @@ def sort_expr(value: str, descending: bool = True, nulls_high: bool = True) -> C
     return col.asc_nulls_last() if nulls_high else col.asc_nulls_first()
 
 
-def position_within(
-    df: DataFrame,
-    group: str,
-    value: str,
-    out: str = "ranking",
-    method: str = "rank",
-    tie_break: Sequence[Column] = (),
-    descending: bool = True,
-    nulls_high: bool = True,
-    ranges: int | None = None,
-) -> DataFrame:
-    """Add ``out``: the rank (or row number) of each row within its ``group``.
-
-    ``method='rank'``: 1 + number of rows of the group ordered strictly before
-    the row by ``value``; ties share a rank and leave a gap.
-    ``method='row_number'``: position by ``value`` then ``tie_break``.
-    All rows with a NULL group form one group. See the module notes for how
-    large groups are split. ``ranges`` is the number of ranges; without it the
-    session's shuffle settings decide. The input is written to the shared folder.
-    """
-    g = F.col(group)
-    order = sort_expr(value, descending, nulls_high)
-    dealt = df.repartitionByRange(*([ranges] if ranges else []), g.asc_nulls_first(), order)
-    placed = stage(dealt.withColumn(_RANGE, F.spark_partition_id()), "rank_input")
+def _dealt(df: DataFrame, group: str, order: Sequence[Column], ranges: int | None) -> DataFrame:
+    """``df`` written once by ranges of group and ``order``, with the number of each row's range."""
+    dealt = df.repartitionByRange(*([ranges] if ranges else []), F.col(group).asc_nulls_first(), *order)
+    return stage(dealt.withColumn(_RANGE, F.spark_partition_id()), "ranges")
+
 
+def _with_offset(placed: DataFrame, group: str, size: Column) -> DataFrame:
+    """Add the sum of ``size`` over the group's earlier ranges; there are at most as many sums as ranges and groups."""
     before = Window.partitionBy(group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         placed.groupBy(group, _RANGE)
-        .count()
-        .withColumn(_OFFSET, F.coalesce(F.sum("count").over(before), F.lit(0)))
+        .agg(size.alias("_size"))
+        .withColumn(_OFFSET, F.coalesce(F.sum("_size").over(before), F.lit(0)))
         .select(F.col(group).alias("_offset_group"), F.col(_RANGE).alias("_offset_range"), _OFFSET)
     )
+    same = F.col(group).eqNullSafe(F.col("_offset_group")) & (F.col(_RANGE) == F.col("_offset_range"))
+    return placed.join(offsets, same, "left").drop("_offset_group", "_offset_range")
 
-    local = Window.partitionBy(group, _RANGE).orderBy(order, *tie_break)
-    fn = F.rank() if method == "rank" else F.row_number()
-    return (
-        placed.join(
-            offsets,
-            g.eqNullSafe(F.col("_offset_group")) & (F.col(_RANGE) == F.col("_offset_range")),
-            "left",
-        )
-        .withColumn(out, (F.col(_OFFSET) + fn.over(local)).cast("int"))
-        .drop("_offset_group", "_offset_range", _OFFSET, _RANGE)
+
+def values_within(df: DataFrame, group: str, value: str, order: Column, ranges: int | None = None) -> DataFrame:
+    """One row per group and distinct value: ``rows`` that hold it and ``rows_before``, ordered before it.
+
+    NULL is a value, and a NULL group is a group, like any other.
+    """
+    counted = df.groupBy(group, value).agg(F.count("*").alias("rows"))
+    placed = _with_offset(_dealt(counted, group, [order], ranges), group, F.sum("rows"))
+    before = Window.partitionBy(group, _RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.coalesce(F.sum("rows").over(before), F.lit(0))
+    return placed.select(group, value, "rows", (F.col(_OFFSET) + inside).alias("rows_before"))
+
+
+def rank_within(
+    df: DataFrame, group: str, value: str, out: str = "ranking",
+    descending: bool = True, nulls_high: bool = True, ranges: int | None = None,
+) -> DataFrame:
+    """Add ``out``: 1 + the number of rows of the same ``group`` ordered strictly before the row by ``value``.
+
+    Ties share a rank and leave a gap. All rows with a NULL group form one group. ``ranges`` is
+    the number of ranges; without it the session's shuffle settings decide. The input is written
+    to the shared folder, since it is read twice.
+    """
+    df = stage(df, "rank_input")
+    values = values_within(df, group, value, sort_expr(value, descending, nulls_high), ranges).select(
+        F.col(group).alias("_group"), F.col(value).alias("_value"), (F.col("rows_before") + 1).cast("int").alias(out)
     )
+    same = F.col(group).eqNullSafe(F.col("_group")) & F.col(value).eqNullSafe(F.col("_value"))
+    return df.join(values, same, "left").drop("_group", "_value")
+
+
+def number_within(
+    df: DataFrame, group: str, value: str, tie_break: Sequence[Column], out: str = "pos",
+    descending: bool = True, nulls_high: bool = True, ranges: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the position of each row within its ``group``, by ``value`` and then ``tie_break``."""
+    order = [sort_expr(value, descending, nulls_high), *tie_break]
+    placed = _with_offset(_dealt(df, group, order, ranges), group, F.count("*"))
+    inside = F.row_number().over(Window.partitionBy(group, _RANGE).orderBy(*order))
+    return placed.withColumn(out, (F.col(_OFFSET) + inside).cast("int")).drop(_OFFSET, _RANGE)
+
+
+def median_within(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
+    """One row per group with a non-NULL value: the exact median of ``value`` as a DOUBLE.
+
+    The middle value, or the mean of the two middle ones. They are picked from the running
+    counts of distinct values, so no task holds all values of a group.
+    """
+    values = values_within(df.where(F.col(value).isNotNull()), group, value, F.col(value).asc())
+    values = stage(values, "median_values")
+    totals = values.groupBy(group).agg(F.sum("rows").alias("_total")).withColumnRenamed(group, "_group")
+    placed = values.join(totals, F.col(group).eqNullSafe(F.col("_group")))
+    first, last = F.expr("(_total + 1) div 2"), F.expr("_total div 2 + 1")
+    middle = (F.col("rows_before") < last) & (F.col("rows_before") + F.col("rows") >= first)
+    halves = (F.min(value).cast("double") + F.max(value).cast("double")) / 2
+    return placed.where(middle).groupBy(group).agg(halves.alias(out))
 
 
 def top_within(

@@ -97,7 +97,7 @@ def rank_videos_by_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     s = star_tables(spark, tables_dir)
     enriched = star.join_video_fact_dim(s.videos_fact, s.videos_dim)
-    ranked = ranking.position_within(enriched, "channel_id", "views_count")
+    ranked = ranking.rank_within(enriched, "channel_id", "views_count")
     return ranked.select("video_id", "datetime", "channel_id", "views_count", "ranking")
 
 
@@ -105,7 +105,7 @@ def ranked_videos_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched video snapshots with their rank by views within the channel."""
     s = star_tables(spark, tables_dir)
     enriched = star.join_video_fact_dim(s.videos_fact, s.videos_dim)
-    ranked = ranking.position_within(enriched, "channel_id", "views_count")
+    ranked = ranking.rank_within(enriched, "channel_id", "views_count")
     return ranked.select(
         "channel_id", "title", "published_at", *VIDEO_COUNTERS,
         F.col("datetime").alias("at_date_time"), "ranking",

@@ -61,10 +61,7 @@ def page_newest_first(
     large channel is split by publish-time range before numbering.
     """
     recent = published_within(spark, tables_dir, as_of, days)
-    numbered = ranking.position_within(
-        recent, "channel_id", "published_at", out="pos", method="row_number",
-        tie_break=[F.col("video_id").asc()], descending=True, nulls_high=False,
-    )
+    numbered = ranking.number_within(recent, "channel_id", "published_at", [F.col("video_id").asc()], nulls_high=False)
     page = (F.floor((F.col("pos") - 1) / page_size) + 1).cast("int")
     return numbered.select("channel_id", "video_id", "published_at", "pos", page.alias("page"))
 
@@ -125,9 +122,8 @@ def plan_fetch_run(
     stamp = F.date_format(run, "yyyyMMddHHmmss")
     registry = tables.channel_registry(spark, tables_dir)
     channels = channel_handles(spark, tables_dir).join(registry, "channel_id", "left_semi")
-    numbered = ranking.position_within(
-        videos_of_channels(spark, tables_dir), "channel_id", "published_at", out="pos", method="row_number",
-        tie_break=[F.col("video_id").asc()], descending=True, nulls_high=False,
+    numbered = ranking.number_within(
+        videos_of_channels(spark, tables_dir), "channel_id", "published_at", [F.col("video_id").asc()], nulls_high=False
     ).withColumn("page", (F.floor((F.col("pos") - 1) / page_size) + 1).cast("int"))
     asked = numbered.where((F.col("page") == 1) | (F.col("published_at") >= run - F.make_dt_interval(F.lit(days))))
     # A row without a video makes the first page of every channel.

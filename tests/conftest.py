@@ -9,12 +9,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-PROJECT_TABLES = ("video_pages", "channel_pages", "landing_files", "channel_registry")
-
 
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -58,11 +55,3 @@ def odd_tables():
     if not os.path.isdir(path):
         pytest.skip("no odd table set")
     return path
-
-
-def duck_for(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in PROJECT_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con

@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck_for
-from helpers import bag
+from helpers import bag, duck_for
 
-from channelscope.plans import metrics, monitoring, pages, reports, selection, transform
+from channelscope.plans import (
+    live,
+    metrics,
+    monitoring,
+    pages,
+    reports,
+    selection,
+    timelines,
+    transform,
+    trends,
+)
 
 CASES = [
     (reports, "keyed_video_fact"),
@@ -51,6 +60,15 @@ CASES = [
     (monitoring, "late_landings"),
     (monitoring, "missing_channel_runs"),
     (monitoring, "run_volume"),
+    (monitoring, "fetch_sessions"),
+    (timelines, "channel_state_at_video_snapshot"),
+    (timelines, "title_valid_at_snapshot"),
+    (timelines, "daily_views_filled"),
+    (timelines, "first_week_views"),
+    (timelines, "unusual_gains"),
+    (trends, "audience_totals"),
+    (live, "streaming_run_volume"),
+    (live, "streaming_view_drops"),
 ]
 
 

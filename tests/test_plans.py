@@ -33,7 +33,8 @@ def test_fact_build_reads_only_needed_fields(spark, small_tables):
     assert "statistics" in schema and "description" not in schema and "thumbnails" not in schema
 
 
-def test_full_rank_windows_by_channel_and_value_range(spark, small_tables):
+def test_full_rank_orders_distinct_values_by_range(spark, small_tables):
     text = plan_text(reports.rank_videos_by_views(spark, small_tables))
-    windows = [line for line in text.split("\n") if line.strip().lstrip("+- :").startswith("Window [rank(")]
-    assert windows and all("_value_range" in line for line in windows)
+    windows = [line for line in text.split("\n") if line.strip().lstrip("+- :").startswith("Window [")]
+    assert windows and all("_value_range" in line or "sum(_size" in line for line in windows)
+    assert "Window [rank(" not in text

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import statistics
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def test_rank_matches_window(spark):
     df = skewed_rows(spark)
     for descending in (True, False):
         for nulls_high in (True, False):
-            got = ranking.position_within(df, "grp", "value", descending=descending, nulls_high=nulls_high, ranges=8)
+            got = ranking.rank_within(df, "grp", "value", descending=descending, nulls_high=nulls_high, ranges=8)
             joined = got.join(brute_rank(df, descending, nulls_high).select("id", "expected"), "id")
             assert joined.where(F.col("ranking") != F.col("expected")).count() == 0
             assert joined.count() == df.count()
@@ -39,7 +40,7 @@ def test_rank_matches_window(spark):
 def test_row_number_with_tie_break_matches_window(spark):
     df = skewed_rows(spark)
     tie = [F.col("id").asc()]
-    got = ranking.position_within(df, "grp", "value", out="pos", method="row_number", tie_break=tie, ranges=8)
+    got = ranking.number_within(df, "grp", "value", tie, ranges=8)
     expected = brute_rank(df, method="row_number", tie=tie).select("id", "expected")
     assert got.join(expected, "id").where(F.col("pos") != F.col("expected")).count() == 0
 
@@ -60,3 +61,20 @@ def test_top_overall_matches_global_rank(spark):
         ranked = df.where(F.col("value").isNotNull()).withColumn("r", F.rank().over(Window.orderBy(F.col("value").desc())))
         expected = {(r["id"], r["r"]) for r in ranked.where(F.col("r") <= k).collect()}
         assert got == expected
+
+
+def test_equal_values_are_one_row_from_the_first_count_on(spark):
+    df = spark.range(5000).selectExpr("'hot' as grp", "if(id % 10 = 0, id, NULL) as value")
+    values = ranking.values_within(df, "grp", "value", F.col("value").desc_nulls_first(), ranges=8)
+    rows = {r["value"]: (r["rows"], r["rows_before"]) for r in values.collect()}
+    assert len(rows) == 501 and rows[None] == (4500, 0) and rows[4990] == (1, 4500) and rows[0] == (1, 4999)
+
+
+def test_median_matches_the_sorted_middle(spark):
+    df = skewed_rows(spark)
+    got = {r["grp"]: r["median"] for r in ranking.median_within(df, "grp", "value").collect()}
+    groups = {}
+    for r in df.where("value IS NOT NULL").collect():
+        groups.setdefault(r["grp"], []).append(r["value"])
+    assert got == {g: statistics.median(map(float, v)) for g, v in groups.items()}
+    assert ranking.median_within(df.where("value IS NULL"), "grp", "value").count() == 0
