@@ -25,7 +25,6 @@ from channelscope.functions.stamps import (
     stamp_instant,
     stamp_time,
     stamp_time_strict,
-    stamp_valid,
     utc_wall_time,
 )
 
@@ -48,7 +47,6 @@ __all__ = [
     "stamp_instant",
     "stamp_time",
     "stamp_time_strict",
-    "stamp_valid",
     "to_count",
     "utc_wall_time",
 ]

@@ -55,11 +55,6 @@ def stamp_time(stamp: Column) -> Column:
     return F.when(stamp.rlike(r"^[0-9]{14}$") & (seconds < 60), made)
 
 
-def stamp_valid(stamp: Column) -> Column:
-    """Whether stamp text is a real ``yyyyMMddHHmmss`` time (NULL stays NULL)."""
-    return F.when(stamp.isNotNull(), stamp_time(stamp).isNotNull())
-
-
 def stamp_time_strict(stamp: Column) -> Column:
     """Like :func:`stamp_time`, but an impossible stamp fails the job.
 

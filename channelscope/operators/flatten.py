@@ -80,13 +80,6 @@ def run_time(pages: DataFrame, strict: bool = False) -> Column:
     return parse(run_stamp(F.col("path")))
 
 
-def with_run_time(pages: DataFrame, strict: bool = False) -> DataFrame:
-    """Pages with ``datetime``, the run time from each file name."""
-    if "datetime" in pages.columns:
-        return pages
-    return pages.withColumn("datetime", run_time(pages, strict))
-
-
 def _project(pages: DataFrame, fields: dict[str, str], keep: list[str]) -> DataFrame:
     columns = []
     for name, field in fields.items():

@@ -181,7 +181,7 @@ def load_channel_dim_csv(spark: SparkSession, tables_dir: str, out_dir: str | No
     return _load(spark, tables_dir, "channels_dim", out_dir)
 
 
-# Types that the report's columns have whatever their values look like.
+# Columns of the report, with the types they have whatever their values look like.
 REPORT_TYPES = {
     "video_title": "string", "published_at": "timestamp", "views_count": "bigint", "likes_count": "bigint",
     "comments_count": "bigint", "favourite_count": "bigint", "channel_title": "string",
@@ -189,16 +189,14 @@ REPORT_TYPES = {
 
 
 def read_report_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the channel video trend as CSV and read it back with inferred column types.
+    """Export the channel video trend as CSV and read it back with the types of its columns.
 
-    Types are inferred first and the file is then read with them. Columns of a known
-    type keep it, so a title such as ``007`` stays text.
+    The types are known, so no scan infers them and a title such as ``007`` stays text.
     """
     out_dir = out_dir or new_work_dir(spark, "report")
     path = f"{out_dir}/channel_video_trend"
     files.write_csv(reports.channel_video_trend(spark, tables_dir), path)
-    inferred = files.read_csv(spark, path, infer=True).dtypes
-    return files.read_csv(spark, path, schema=", ".join(f"{c} {REPORT_TYPES.get(c, t)}" for c, t in inferred), infer=True)
+    return files.read_csv(spark, path, schema=", ".join(f"{c} {t}" for c, t in REPORT_TYPES.items()), infer=True)
 
 
 # ---------------------------------------------------------------- raw pages and zones

@@ -162,19 +162,39 @@ def upsert_channel_dim(
     return spark.read.schema(ddl).parquet(table_dir).select(F.col("channel_id"), "channel_title", "channel_description")
 
 
+def build_star(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> None:
+    """Merge the whole archive into the four tables at ``warehouse_dir``: facts keyed and by date, latest rows per id."""
+    use_utc(spark)
+    videos, channels = tables.video_pages(spark, tables_dir), tables.channel_pages(spark, tables_dir)
+    warehouse.merge_keyed_partitions(
+        spark, f"{warehouse_dir}/videos_fact", videos_fact_of(videos), ["video_id", "datetime"], VIDEO_COUNTERS, schemas.VIDEOS_FACT
+    )
+    warehouse.merge_keyed_partitions(
+        spark, f"{warehouse_dir}/channels_fact", channels_fact_of(channels), ["channel_id", "datetime"], [*CHANNEL_COUNTERS, "title"],
+        schemas.CHANNELS_FACT,
+    )
+    for name, items, key, order, ddl in (
+        ("videos_dim", flatten.video_items(videos), "video_id", VIDEO_DIM_ORDER, schemas.VIDEOS_DIM),
+        ("channels_dim", flatten.channel_items(channels), "channel_id", CHANNEL_DIM_ORDER, schemas.CHANNELS_DIM),
+    ):
+        warehouse.merge_latest_rows(spark, f"{warehouse_dir}/{name}", items, key, order, f"{ddl}, datetime TIMESTAMP_NTZ")
+
+
 # ---------------------------------------------------------------- daily refresh
 
 
 def refresh_reports(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the newest landing folder into the four tables and answer the four reports on them.
 
-    Unusable landing files add nothing. Tables are kept under ``warehouse_dir`` and
-    each report is written as CSV to its folder ``reports``; running the job again on
-    the same files changes neither. Returns the most-viewed report.
+    Unusable landing files add nothing and are listed with their reason in the table
+    ``quarantine``. Tables are kept under ``warehouse_dir`` and each report is written as
+    CSV to its folder ``reports``; running the job again on the same files changes
+    nothing. Returns the most-viewed report.
     """
     use_utc(spark)
     warehouse_dir = warehouse_dir or new_work_dir(spark, "refresh")
     landed = stage(_landed(spark, tables_dir), "landed")
+    landing.quarantined(landed).write.mode("overwrite").parquet(f"{warehouse_dir}/quarantine")
     merged = Star(
         videos_fact=upsert_video_fact(spark, tables_dir, warehouse_dir, landed),
         videos_dim=upsert_video_dim(spark, tables_dir, warehouse_dir, landed),

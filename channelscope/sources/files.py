@@ -64,22 +64,15 @@ def write_export(df: DataFrame, path: str, header_names: list[str]) -> None:
 
     Unlike :func:`write_csv`, fields with outer white space are quoted, as tools that
     trim bare fields would change them. Spark's CSV writer has no setting for that, so
-    the lines are built here and written as text. Each file begins with the header; one
-    holds nothing else, so that an empty table has it too.
+    the lines are built here and written as text, in files named ``.txt``. Each file begins
+    with the header; one holds nothing else, so that an empty table has it too.
     """
-    spark, header = df.sparkSession, ",".join(header_names)
+    header = ",".join(header_names)
     line = F.concat_ws(",", *[csv_field(F.col(f"`{name}`"), kind) for name, kind in df.dtypes])
     row_of_file = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     lines = df.select(F.when(row_of_file == 0, F.concat(F.lit(f"{header}\n"), line)).otherwise(line).alias("value"))
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
-    spark.range(1, numPartitions=1).select(F.lit(header).alias("value")).write.mode("append").text(path)
-    # The text writer names its files .txt.
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    for name in [file.getPath().getName() for file in system.listStatus(folder)]:
-        if name.endswith(".txt"):
-            renamed = name.removesuffix(".txt") + ".csv"
-            system.rename(*[spark._jvm.org.apache.hadoop.fs.Path(folder, n) for n in (name, renamed)])
+    df.sparkSession.range(1, numPartitions=1).select(F.lit(header).alias("value")).write.mode("append").text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None,
@@ -114,9 +107,13 @@ def counters_as_decimal_text(df: DataFrame, counters: list[str]) -> DataFrame:
 
 
 def write_json_pages(pages: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> None:
-    """Write pages as JSON Lines (one page object per line), partitioned, UTF-8, no ASCII escaping."""
+    """Write pages as JSON Lines (one page object per line), partitioned, UTF-8, no ASCII escaping.
+
+    Pages are brought together by partition first, so that a partition has few files
+    whatever the number of tasks.
+    """
     (
-        pages.write.mode(mode)
+        pages.hint("rebalance", *partition_by).write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .option("timestampFormat", JSON_TIME_FORMAT)
         .partitionBy(*partition_by)

@@ -26,9 +26,6 @@ from channelscope import schemas
 from channelscope.functions.names import page_entity, page_handle, page_number, route_stamp
 from channelscope.functions.stamps import run_stamp, stamp_time
 
-FAILURE_REASONS = ("unrouted", "bad_stamp", "empty", "invalid_json")
-
-
 SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
@@ -44,12 +41,59 @@ def raw_records(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``landed_at`` and ``uri`` of the files under ``folder`` that Spark's readers pass over.
+
+    These are the files whose name, or a folder on the way to them, begins with ``.`` or ``_``.
+    The storage system picks them out of its listings, one level of folders at a time.
+    """
+    storage, places = spark._jvm.org.apache.hadoop.fs, []
+    system = storage.Path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    root = system.getFileStatus(storage.Path(folder)).getPath().toUri().getPath().rstrip("/")
+    level = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder.rstrip("/")) + "/*"
+    while system.globStatus(storage.Path(level)):
+        for status in system.globStatus(storage.Path(level), storage.GlobFilter("[._]*")):
+            files = system.listFiles(status.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                uri = file.getPath().toUri()
+                places.append((uri.getPath()[len(root) + 1 :], file.getModificationTime(), uri.toString()))
+        level += "/*"
+    found = spark.createDataFrame(sorted(set(places)), "path STRING, millis BIGINT, uri STRING")
+    return found.select("path", F.timestamp_millis("millis").alias("landed_at"), "uri")
+
+
+def with_bodies(files: DataFrame) -> DataFrame:
+    """Landing records of files given by ``uri``, each read by the task that has its row."""
+
+    def read(batches):
+        import pyarrow as pa
+        from pyarrow.fs import FileSystem
+
+        for batch in batches:
+            bodies = []
+            for uri in batch["uri"].to_pylist():
+                store, path = FileSystem.from_uri(re.sub("^file:/+", "file:///", uri))
+                with store.open_input_stream(path) as file:
+                    bodies.append(file.read().decode("utf-8", "replace"))
+            yield pa.RecordBatch.from_arrays([batch["path"], batch["landed_at"], pa.array(bodies, pa.string())], ["path", "landed_at", "body"])
+
+    return files.mapInArrow(read, "path STRING, landed_at TIMESTAMP, body STRING")
+
+
 def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Landing records of all raw files anywhere under ``folder``, one per file.
 
-    Files whose name begins with ``.`` or ``_`` are hidden files to Spark and are not read.
+    Spark's text reader passes over files whose name or folder begins with ``.`` or ``_``. Pages
+    among them, such as those of a handle ``_name``, are read one by one; others keep a NULL body.
     """
-    return raw_records(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), folder)
+    visible = raw_records(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), folder)
+    hidden = hidden_files(spark, folder)
+    is_page = page_entity("path").isNotNull()
+    if hidden.isEmpty():
+        return visible
+    pages, others = hidden.where(is_page), hidden.where(~is_page).select("path", "landed_at", F.lit(None).cast("string").alias("body"))
+    return visible.unionByName(others) if pages.isEmpty() else visible.unionByName(others).unionByName(with_bodies(pages))
 
 
 def one_json_object(body: Column) -> Column:

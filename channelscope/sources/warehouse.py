@@ -145,3 +145,32 @@ def create_star_schema(spark: SparkSession, database: str, location: str) -> lis
             f"LOCATION '{location}/{name}'"
         )
     return [f"{database}.{name}" for name in tables]
+
+
+def delete_rows(
+    spark: SparkSession, table_dir: str, schema: str, key: str, gone: DataFrame, partition: str | None = None
+) -> None:
+    """Delete the rows of a table whose ``key`` is in the one column of ``gone``; rows with a NULL key stay.
+
+    ``schema`` names all columns. With ``partition``, only partitions that hold such rows are replaced.
+    """
+    if _unfinished(spark, table_dir):
+        _apply(spark, table_dir, schema, partition)
+    table, keys = spark.read.schema(schema).parquet(table_dir), gone.toDF("_gone")
+    hit = table.join(keys, table[key] == keys["_gone"], "left_semi")
+    if partition:
+        # One row per date at most.
+        touched = [r[0] for r in hit.select(partition).distinct().collect()]
+        dates = [d for d in touched if d is not None]
+        table = table.where(F.col(partition).isin(dates) | (F.col(partition).isNull() & F.lit(None in touched)))
+    elif hit.isEmpty():
+        return
+    kept = table.join(keys, table[key] == keys["_gone"], "left_anti")
+    kept.write.mode("overwrite").parquet(_pending(table_dir))
+    _apply(spark, table_dir, schema, partition)
+    if partition:
+        # A date that lost all its rows is not in the pending copy, so it is replaced by nothing here.
+        left = {r[0] for r in spark.read.schema(schema).parquet(_pending(table_dir)).select(partition).distinct().collect()}
+        for day in set(touched) - left:
+            name = "__HIVE_DEFAULT_PARTITION__" if day is None else day
+            kept.where("false").drop(partition).write.mode("overwrite").parquet(f"{table_dir}/{partition}={name}")

@@ -26,7 +26,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     path = exports.export_table(df, "videos_dim", scratch)
     back = files.read_csv(spark, path, schema="video_id STRING, channel_id STRING, published_at TIMESTAMP_NTZ, title STRING")
     assert bag(empty_as_null(back.collect())) == bag(empty_as_null(df.collect()))
-    with open(next(os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")), encoding="utf-8") as fh:
+    with open(next(os.path.join(path, f) for f in os.listdir(path) if f.startswith("part-")), encoding="utf-8") as fh:
         assert fh.readline().strip() == "video_id,channel_id,published_at,title"
 
 
@@ -34,7 +34,7 @@ def test_exported_text_is_quoted_where_tools_could_change_it(spark, scratch):
     schema = "video_id STRING, channel_id STRING, published_at TIMESTAMP_NTZ, title STRING"
     path = exports.export_table(spark.createDataFrame(AWKWARD, schema).coalesce(1), "videos_dim", scratch)
     texts = []
-    for name in [f for f in os.listdir(path) if f.endswith(".csv")]:
+    for name in [f for f in os.listdir(path) if f.startswith("part-")]:
         with open(os.path.join(path, name), encoding="utf-8", newline="") as fh:
             texts.append(fh.read())
     header = "video_id,channel_id,published_at,title\n"

@@ -10,6 +10,7 @@ from helpers import bag
 
 from channelscope.plans import exports, incremental, reports, selection, transform
 from channelscope.sources import landing
+from channelscope.sources import tables as tables_of
 
 STAMP = "20261201060000"
 
@@ -34,18 +35,22 @@ def test_raw_folder_feeds_the_tables(spark, scratch):
         write(f"{scratch}/raw", path, json.dumps(page, indent=1))
     write(f"{scratch}/raw", f"x/cut_channel_{STAMP}.json", '{"items": [')
     write(f"{scratch}/raw", "notes.txt", "nothing")
+    # Spark's readers pass over these.
+    hidden = f".old/x/_under_channel_{STAMP}.json"
+    write(f"{scratch}/raw", hidden, json.dumps({"items": [{"id": "c2", "brandingSettings": {"channel": {"title": "é"}}}]}))
+    write(f"{scratch}/raw", "x/.DS_Store", "")
     found = transform.transform_raw_folder(spark, f"{scratch}/raw", f"{scratch}/out")
     one, two, three, channel = pages
     assert {tuple(r) for r in found.collect()} == {
         (one, "videos_fact", 3, 12), (one, "videos_dim", 3, None), (two, "videos_fact", 0, None), (two, "videos_dim", 0, None),
         (three, "videos_fact", 1, None), (three, "videos_dim", 1, None),
-        (channel, "channels_fact", 1, 9), (channel, "channels_dim", 1, None),
+        (channel, "channels_fact", 1, 9), (channel, "channels_dim", 1, None), (hidden, "channels_fact", 1, None), (hidden, "channels_dim", 1, None),
     }
     read = lambda name: spark.read.parquet(f"{scratch}/out/{name}")
     assert bag(read("videos_fact").select("video_id", "views_count").collect()) == bag([("v1", 5), ("v2", 7), ("v3", None), ("v4", None)])
-    assert read("channels_dim").count() == 1
+    assert {r["channel_title"] for r in read("channels_dim").collect()} == {None, "é"}
     assert {tuple(r) for r in read("quarantine").select("path", "reason").collect()} == {
-        (f"x/cut_channel_{STAMP}.json", "invalid_json"), ("notes.txt", "unrouted")
+        (f"x/cut_channel_{STAMP}.json", "invalid_json"), ("notes.txt", "unrouted"), ("x/.DS_Store", "unrouted")
     }
 
 
@@ -109,6 +114,8 @@ def test_refresh_twice_changes_nothing(spark, small_tables, scratch):
     kept = {name: bag(read(name).collect()) for name in tables}
     assert bag(incremental.refresh_reports(spark, small_tables, scratch).collect()) == bag(first.collect())
     assert {name: bag(read(name).collect()) for name in tables} == kept
+    unusable = landing.quarantined(landing.parse_landing(tables_of.landing_files(spark, small_tables)))
+    assert unusable.count() and bag(read("quarantine").collect()) == bag(unusable.collect())
     merged = reports.top_viewed_report(read("videos_fact"), read("videos_dim"), read("channels_dim"))
     assert bag(first.collect()) == bag(merged.collect())
     assert {os.path.basename(f) for f in os.listdir(f"{scratch}/reports")} == {
