@@ -19,7 +19,9 @@ from channelscope.llm import (
     pieces,
     pseudonyms,
     repeats,
+    secret_scan,
     simhash,
+    token_alignment,
     vector_search,
     warc,
 )
@@ -44,6 +46,12 @@ def tokenizer_model() -> bytes:
         return file.read()
 
 
+def tokenizer_pair() -> tuple[str, bytes]:
+    """The byte-level tokenizer and the merge vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read(), tokenizer_model()
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document and whether it is kept after its lines were cleaned."""
     return line_quality.clean_lines(table(spark, tables_dir, "documents")).select(
@@ -116,3 +124,20 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(table(spark, tables_dir, "documents"), shingle=3, max_distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = secret_scan.find_secrets(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    known = F.filter("secrets", lambda f: f["kind"] != "literal")
+    count = lambda kind: F.size(F.filter("secrets", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, secret_scan.KINDS), F.sha2(secret_scan.listed(known), 256).alias("base_sha256"),
+        secret_scan.listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual that is in the corpus."""
+    aligned = token_alignment.align(table(spark, tables_dir, "documents"), *tokenizer_pair(), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
