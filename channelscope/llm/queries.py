@@ -18,6 +18,7 @@ from channelscope.llm import (
     mixing,
     pieces,
     pseudonyms,
+    ranked_search,
     repeats,
     secret_scan,
     simhash,
@@ -141,3 +142,8 @@ def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers correspond in every document, and how usual that is in the corpus."""
     aligned = token_alignment.align(table(spark, tables_dir, "documents"), *tokenizer_pair(), digest=True)
     return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_search.rank(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=10)
