@@ -23,15 +23,19 @@ from channelscope.llm.common import ready_for_python
 from channelscope.session import stage
 
 BLOCK_ROWS, BLOCK_QUERIES = 32_768, 64
-LIMIT = 1 << 40
+LIMIT = 1 << 62
 
 
 def quantised(vector: Column, scale: int) -> Column:
-    """floor(scale * x) of every component, held within 2^40; NULL for vectors that take no part."""
-    value = lambda x: F.floor(scale * x.cast("double"))
+    """floor(scale * x) of every component; NULL for vectors that take no part. A value of 2^62 or more stops the job."""
+
+    def value(x: Column) -> Column:
+        scaled = scale * x.cast("double")
+        too_large = F.raise_error(F.concat(F.lit("vector component too large for whole numbers: "), x.cast("string"))).cast("long")
+        return F.when(F.abs(scaled) < float(LIMIT), F.floor(scaled)).otherwise(too_large)
+
     unfit = lambda x: x.isNull() | F.isnan(x.cast("double")) | (F.abs(x.cast("double")) == float("inf"))
-    bounded = F.transform(vector, lambda x: F.greatest(F.lit(-LIMIT), F.least(F.lit(LIMIT), value(x))))
-    return F.when(~F.exists(vector, unfit), bounded)
+    return F.when(~F.exists(vector, unfit), F.transform(vector, value))
 
 
 class Slices:
@@ -140,7 +144,9 @@ def search_blocks(k: int):
                         at = (best & -best).bit_length() - 1
                         best &= best - 1
                         score = constant + sum((s >> at & 1) << place for place, s in enumerate(scores))
-                        found.append((query["id"], int(ids[at]), max(-(1 << 63), min(score, (1 << 63) - 1))))
+                        if not -(1 << 63) <= score < 1 << 63:
+                            raise OverflowError(f"the score of {query['id']} and {ids[at]} does not fit in 64 bits")
+                        found.append((query["id"], int(ids[at]), score))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([f[c] for f in found], pa.int64()) for c in range(3)], ["query_id", "vec_id", "score"]
                 )
@@ -157,7 +163,7 @@ def top_k(
     ties go to the smaller id. Rows whose key or vector is NULL, or whose vector holds
     a NULL or non-finite component, take no part. Missing components count as 0. Of
     rows that repeat a query's key, the smallest vector is the query. Repeated
-    candidate rows each count.
+    candidate rows each count. A score among the best that leaves 64 bits stops the job.
     """
     spark = vectors.sparkSession
     ready_for_python(spark, 64)
