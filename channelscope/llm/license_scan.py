@@ -1,8 +1,8 @@
 """Finding licence notices and texts by template markup.
 
 A template is compiled into a token automaton. Mandatory wording is a chain of
-words, an optional region can be stepped over, and a replaceable one takes a bounded
-number of any words. A text carries a licence if the automaton reaches its end on
+words, an optional region can be stepped over, and a replaceable one takes whatever
+its pattern allows. A text carries a licence if the automaton reaches its end on
 consecutive words, so every mandatory word is there, in order, and nothing else.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,9 +24,9 @@ from channelscope.llm.license_templates import NOTICES, PHRASES, TEXTS
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
-MARKUP = re.compile(r"<<(beginOptional|endOptional|var;[^>]*?match=\"\.(?:\{(\d+),(\d+)\}|[*+])\"[^>]*)>>")
-ANY = b""
-LONGEST_VARIABLE = 20
+MARKUP = re.compile(r"<<(?:(beginOptional|endOptional)(?:;[^>]*)?|var;(?:[^>]*?;)?match=\"(.*?)\"[^>]*?)>>", re.S)
+COUNTED = re.compile(r"\.(?:\{(\d+),(\d*)\}|([*+]))")
+NOWHERE = -1
 
 Result = tuple[int, int, int | None, int | None, str, str, float]
 
@@ -35,17 +36,43 @@ def words(text: str) -> list[bytes]:
     return text.encode().translate(WORD_BYTES).split()
 
 
+class Region(NamedTuple):
+    """What may stand in a replaceable region: a number of any words, or words that together fit a pattern."""
+
+    least: int
+    most: float
+    pattern: re.Pattern | None
+
+    @classmethod
+    def of(cls, match: str) -> Region:
+        if counted := COUNTED.fullmatch(match):
+            return cls(int(counted[1] or counted[3] == "+"), float(counted[2] or "inf"), None)
+        return cls(0, float("inf"), re.compile(match.encode(), re.I))
+
+    def takes(self, found: list[bytes]) -> bool:
+        return bool(self.pattern.fullmatch(b" ".join(found))) if self.pattern else self.least <= len(found) <= self.most
+
+
 class Automaton:
-    """States are numbered; ``moves[s]`` has the next states for a word, and for any word under ``ANY``."""
+    """States are numbered; ``moves[s]`` has the next state for each word.
+
+    A state in ``regions`` stays for any word and leads on once its region takes the words since it was
+    entered. So a region costs one state, however many words it may hold.
+    """
 
     def __init__(self, template: str) -> None:
         self.moves: list[dict[bytes, int]] = [{}]
         self.skips: dict[int, set[int]] = defaultdict(set)
+        self.regions: dict[int, Region] = {}
         opened: list[int] = []
         at = 0
         for mark in [*MARKUP.finditer(template), None]:
-            for word in words(template[at : mark.start() if mark else len(template)]):
-                self.step(word)
+            wording = template[at : mark.start() if mark else len(template)]
+            if "<<" in wording:
+                raise ValueError(f"markup that is not understood: {wording[wording.index('<<') :][:60]}")
+            for word in words(wording):
+                self.moves[-1][word] = len(self.moves)
+                self.moves.append({})
             if mark is None:
                 break
             at = mark.end()
@@ -56,40 +83,45 @@ class Automaton:
             elif mark[1] == "endOptional":
                 self.skips[opened.pop()].add(self.end)
             else:
-                least, most = int(mark[2] or 0), min(int(mark[3] or LONGEST_VARIABLE), LONGEST_VARIABLE)
-                first = self.end + least
-                for _ in range(most):
-                    self.step(ANY)
-                for state in range(first, self.end):
-                    self.skips[state].add(self.end)
-        self.start = self.closed({0})
-        self.first_words = {w for s in self.start for w in self.moves[s]}
-        if opened or self.end in self.start or ANY in self.first_words:
+                self.moves.append({})  # of its own, so that a way around the region does not enter it
+                self.skips[self.end - 1].add(self.end)
+                self.regions[self.end] = Region.of(mark[2])
+                self.moves.append({})
+        start = self.closed({(0, NOWHERE)}, [], 0)
+        self.first_words = {w for s, _ in start for w in self.moves[s]}
+        if opened or any(s == self.end or s in self.regions for s, _ in start):
             raise ValueError("a template must begin with wording of its own, and optional regions must end")
 
     @property
     def end(self) -> int:
         return len(self.moves) - 1
 
-    def step(self, word: bytes) -> None:
-        self.moves[-1][word] = len(self.moves)
-        self.moves.append({})
-
-    def closed(self, states: Iterable[int]) -> set[int]:
-        """The states and all that optional regions lead on to."""
+    def closed(self, states: Iterable[tuple[int, int]], text: list[bytes], at: int) -> set[tuple[int, int]]:
+        """The states, each with the place where its region was entered, and all that they lead on to without a word."""
         found, queue = set(), list(states)
         while queue:
-            if (s := queue.pop()) not in found:
-                found.add(s)
-                queue += self.skips.get(s, ())
+            if (here := queue.pop()) not in found:
+                found.add(here)
+                state, since = here
+                after = set(self.skips.get(state, ()))
+                if state in self.regions and self.regions[state].takes(text[since:at]):
+                    after.add(state + 1)
+                queue += [(s, at if s in self.regions else NOWHERE) for s in after]
         return found
 
     def matches(self, text: list[bytes], start: int) -> bool:
         """True if the wording stands at ``start``."""
-        states = self.start
-        for word in text[start : start + len(self.moves)]:
-            states = self.closed({m[w] for s in states for m in (self.moves[s],) for w in (word, ANY) if w in m})
-            if self.end in states:
+        states = self.closed({(0, NOWHERE)}, text, start)
+        for at in range(start, len(text)):
+            word, after = text[at], set()
+            for state, since in states:
+                if state in self.regions:
+                    if at - since < self.regions[state].most:
+                        after.add((state, since))
+                elif word in self.moves[state]:
+                    after.add((self.moves[state][word], NOWHERE))
+            states = self.closed(after, text, at + 1)
+            if (self.end, NOWHERE) in states:
                 return True
             if not states:
                 return False
