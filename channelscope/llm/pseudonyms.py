@@ -22,12 +22,18 @@ from pyspark.sql import functions as F
 from channelscope.llm.common import let
 
 ROUNDS = 8
+KEY = "_pseudonym_key"
 DIGITS, LETTERS_DIGITS = "0123456789", "0123456789abcdefghijklmnopqrstuvwxyz"
 UPPER_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ANY_CASE = UPPER_DIGITS + "abcdefghijklmnopqrstuvwxyz"
 
-MAIL = r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
+MAIL = r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}][\p{L}\p{M}\p{N}_.%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
+#: IPv6 addresses in full, or with one gap.
+LONG_ADDRESS = (
+    r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?=[A-Fa-f:]*[0-9])(?:[0-9A-Fa-f]{1,4}:){1,6}:(?:[0-9A-Fa-f]{1,4}:){0,5}[0-9A-Fa-f]{1,4})(?![\w:])"
+)
 DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?:(?=[Tt]\d{2})|(?![\w/-]|\.\d))"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-])"
@@ -46,12 +52,16 @@ GROUPS = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,
 CODED = r"(?<![\w+])\+\d{8,15}(?!\w)|(?<![\w+])\+\d(?:[ .()-]{0,3}\d){7,14}(?!\w)|(?<![\w+])0\d{1,3}(?:[ .-]\d{2,3}){2,4}(?![\w-])"
 PHONE = f"{PAIRS}|{GROUPS}|{CODED}"
 ACCESS_KEY = r"(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)"
-SECRET = r"(?<!\w)(?i:password|passwd|secret|token|api_key)(?: = |=|: )\"?[A-Za-z0-9]{12,128}"
+#: A credential after its name: long, or with a digit in it, so that prose after a colon stays.
+SECRET = (
+    r"(?<!\w)(?:(?i:password|passwd|secret|token|api_key)(?: = |=|: )[\"']?(?:[A-Za-z0-9]{12,128}|(?=[^\s\"',;<>]{0,127}[0-9])[^\s\"',;<>]{6,128})"
+    r"|(?i:bearer) [A-Za-z0-9._~+/-]{16,1024}=*)"
+)
 NUMBERS = "|".join([ADDRESS, DATE, SOCIAL, NO_CARD, PHONE])
-ANY_KIND = f"(?=[0-9+(])(?:{NUMBERS})|(?=[aApPsStT])(?:{ACCESS_KEY}|{SECRET})|{MAIL}"
+ANY_KIND = f"(?=[0-9+(])(?:{NUMBERS})|(?=[aAbBpPsStT])(?:{ACCESS_KEY}|{SECRET})|(?=[0-9A-Fa-f]{{1,4}}:){LONG_ADDRESS}|{MAIL}"
 
 
-def keyed(key: str, *parts: Column) -> Column:
+def keyed(key: str | Column, *parts: Column) -> Column:
     """A 60-bit number that only the holder of the key can predict."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), *[p.cast("string") for p in parts]), 256)
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
@@ -117,8 +127,13 @@ def whole(pattern: str) -> str:
 def mail(found: Column, key: str) -> Column:
     """The name is permuted over letters and digits; the domain stays."""
     name = F.substring_index(found, "@", 1)
-    plain = F.lower(F.regexp_replace(name, "[^A-Za-z0-9]", ""))
-    return F.concat(refill(name, permute_text(plain, LETTERS_DIGITS, key, "mail")), F.lit("@"), F.substring_index(found, "@", -1))
+    # Letters beyond ASCII are read as ASCII ones first, chosen by their code.
+    ascii_only = F.array_join(F.transform(letters_of(name), lambda c: F.when(c.rlike(r"[^\x00-\x7F]"), F.substr(
+        F.lit(LETTERS_DIGITS), (F.pmod(F.ascii(c), F.lit(26)) + 11).cast("int"), F.lit(1)
+    )).otherwise(c)), "")
+    plain = lambda n: F.lower(F.regexp_replace(n, "[^A-Za-z0-9]", ""))
+    new = let(ascii_only, lambda n: refill(n, permute_text(plain(n), LETTERS_DIGITS, key, "mail")))
+    return F.concat(new, F.lit("@"), F.substring_index(found, "@", -1))
 
 
 def address(found: Column, key: str) -> Column:
@@ -131,6 +146,12 @@ def address(found: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda x: x < 256), new)
 
 
+def long_address(found: Column, key: str) -> Column:
+    """An IPv6 address with as many digits in each of its groups."""
+    digits = permute_text(F.lower(F.replace(found, F.lit(":"), F.lit(""))), "0123456789abcdef", key, "long address")
+    return refill(found, digits)
+
+
 def date(found: Column, key: str) -> Column:
     """A real date of 1904 to 2099; it stays within its span of 28 years, which has 21 * 487 days."""
     first, span = F.lit("1904-01-01").cast("date"), 21 * 487
@@ -201,8 +222,9 @@ def phone(found: Column, key: str) -> Column:
 
 def secret(found: Column, key: str) -> Column:
     """An assigned password or token; its name stays."""
-    value = F.regexp_extract(found, "[A-Za-z0-9]+$", 0)
-    return F.concat(F.left(found, F.length(found) - F.length(value)), permute_text(value, ANY_CASE, key, "secret"))
+    value = F.regexp_extract(found, r"^\w+(?: = |=|: | )[\"']?(.*)$", 1)
+    letters = F.regexp_replace(value, "[^A-Za-z0-9]", "")
+    return F.concat(F.left(found, F.length(found) - F.length(value)), refill(value, permute_text(letters, ANY_CASE, key, "secret")))
 
 
 def pseudonym(found: Column, key: str) -> Column:
@@ -211,6 +233,7 @@ def pseudonym(found: Column, key: str) -> Column:
     new = (
         F.when(found.rlike(whole(MAIL)), mail(found, key))
         .when(found.rlike(whole(ADDRESS)), address(found, key))
+        .when(found.rlike(whole(LONG_ADDRESS)), long_address(found, key))
         .when(found.rlike(whole(DATE)), date(found, key))
         .when(found.rlike(whole(SOCIAL)), social(found, key))
         .when(found.rlike(whole(NO_CARD)), found)
@@ -221,14 +244,17 @@ def pseudonym(found: Column, key: str) -> Column:
     return F.coalesce(new, found)
 
 
-def pseudonymise(df: DataFrame, key: str, text: str = "text") -> DataFrame:
+def pseudonymise(df: DataFrame, secret_key: str, text: str = "text") -> DataFrame:
     """Replace personal data in ``text`` and add ``n_pseudonyms``, how many findings were replaced.
 
-    ``key`` is the secret that the pseudonyms depend on. A NULL text stays NULL, with
+    ``secret_key`` is what the pseudonyms depend on. It is a row of data to Spark, so it stands in no
+    plan and no event log. A NULL text stays NULL, with
     0 findings. All else in a text stays as it is. A column named ``n_pseudonyms`` is
     replaced. Repeated rows get equal pseudonyms.
     """
-    whole_text = F.col(text)
+    whole_text, key = F.col(text), F.col(KEY)
+    if not secret_key:
+        raise ValueError("pseudonyms need a secret key")
 
     def replaced(part: Column) -> Column:
         """A text without card numbers, and how many findings were replaced in it."""
@@ -256,6 +282,7 @@ def pseudonymise(df: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     nothing = F.struct(whole_text.alias("text"), F.lit(0).alias("n"))
     result = F.when(whole_text.isNull(), nothing).otherwise(let(cards_in(whole_text), around))
-    return df.withColumn("n_pseudonyms", result).withColumns(
+    one_row = df.sparkSession.createDataFrame([(secret_key,)], f"{KEY} string")
+    return df.join(F.broadcast(one_row)).withColumn("n_pseudonyms", result).withColumns(
         {text: F.col("n_pseudonyms.text"), "n_pseudonyms": F.col("n_pseudonyms.n")}
-    )
+    ).drop(KEY)

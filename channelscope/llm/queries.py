@@ -7,6 +7,8 @@ a whole table and returns one row per document, page or hit.
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from channelscope.llm import (
 )
 from channelscope.llm.common import ready_for_python, words_of
 
-#: Pseudonyms are linked as long as this secret stays the same. Set it in the environment.
+#: Pseudonyms are linked as long as this secret of the environment stays the same.
 PSEUDONYM_KEY = "PSEUDONYM_KEY"
 
 
@@ -36,9 +38,14 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+@cache
+def random_key() -> str:
+    return secrets.token_hex(32)
+
+
 def pseudonym_key() -> str:
-    """The secret of the environment variable ``PSEUDONYM_KEY``; without it, a fixed one for trial runs."""
-    return os.environ.get(PSEUDONYM_KEY, "trial")
+    """The secret of the environment variable ``PSEUDONYM_KEY``; without it, a random one that ends with the application."""
+    return os.environ.get(PSEUDONYM_KEY) or random_key()
 
 
 def tokenizer_model() -> bytes:
