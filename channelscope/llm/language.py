@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from channelscope.llm.common import ready_for_python
 UNKNOWN = "und"
 GRAM = 4
 WORD = 64
+# Texts whose n-grams a worker holds at a time while it learns.
+TEXTS_AT_ONCE = 256
 
 
 @cache
@@ -30,7 +33,7 @@ def letters() -> np.ndarray:
     """For every code point its lower-case letter, or a space if it is no letter."""
     table = np.full(0x110000, 32, np.uint32)
     for c in map(chr, range(0x110000)):
-        if c.isalpha():
+        if c.isalpha() or category(c)[0] == "M":  # vowel signs and accents are part of their word
             table[ord(c)] = ord(c.lower()[0])
     return table
 
@@ -141,12 +144,12 @@ def learn(
     def distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bit = batch["bit"].to_numpy()
-            held = [all_grams(t.as_py()) for t in batch["text"]]
-            every = np.rec.fromarrays([np.concatenate(held).view(np.int64), np.repeat(bit, [len(h) for h in held])], names="gram,bit")
-            found, n = np.unique(every, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found["gram"]), pa.array(found["bit"].astype(np.int32)), pa.array(n)], ["gram", "bit", "n"]
-            )
+            for some in range(0, len(bit), TEXTS_AT_ONCE):
+                for language in np.unique(bit[some : some + TEXTS_AT_ONCE]):
+                    texts = batch["text"].slice(some, TEXTS_AT_ONCE).filter(pa.array(bit[some : some + TEXTS_AT_ONCE] == language))
+                    found, n = np.unique(np.concatenate([all_grams(t.as_py()) for t in texts]).view(np.int64), return_counts=True)
+                    bits = pa.array(np.full(len(found), language, np.int32))
+                    yield pa.RecordBatch.from_arrays([pa.array(found), bits, pa.array(n)], ["gram", "bit", "n"])
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(bit), pa.int64()), pa.array(bit, pa.int32()), pa.array(np.ones(len(bit), np.int64))],
                 ["gram", "bit", "n"],

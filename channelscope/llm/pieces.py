@@ -193,14 +193,17 @@ def units_of(model: bytes) -> Units:
     return Units(Vocabulary(model))
 
 
-def encoder(model: bytes):
-    """A function from a text column to its piece ids, without begin or end ids. NULL and empty texts have none."""
+def encoder(model: bytes, units_kept: int = UNITS_KEPT):
+    """A function from a text column to its piece ids, without begin or end ids. NULL and empty texts have none.
+
+    Each Python worker keeps about ``units_kept`` units for the texts to come; fewer take less memory and more time.
+    """
     cut = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         units = units_of(model)
-        if len(units) > UNITS_KEPT:
+        if len(units) > units_kept:
             units.forget()
         numbers = []
         for text in texts:

@@ -122,15 +122,12 @@ def one_of_each(
     If several linked rows share that key and fingerprint, one of them stays.
     """
     ready_for_python(df.sparkSession)
-    print_of = simhash(F.col(text), shingle)
-    prints = stage(df.select(F.col(key).alias("id"), print_of.alias("fp")), "fingerprints")
-    leaders = components(prints, max_distance).where("fp = leader").select("fp", "component_id")
-    rows = df.select(F.struct("*").alias("row"), F.col(key).alias("id"), print_of.alias("fp"))
-    same = (rows.fp == leaders.fp) & rows.id.eqNullSafe(leaders.component_id)
-    repeats = Window.partitionBy("id", "fp").orderBy("fp")
-    return (
-        rows.join(leaders, same, "left_semi")
-        .withColumn("repeat", F.row_number().over(repeats))
-        .where("repeat = 1")
-        .select("row.*")
+    numbered = df.select(
+        F.struct("*").alias("row"), F.col(key).alias("id"), simhash(F.col(text), shingle).alias("fp"), F.monotonically_increasing_id().alias("number")
     )
+    rows = stage(numbered, "fingerprinted")  # once, so that the numbers stay
+    prints = rows.select("id", "fp", "number")
+    leaders = components(prints.select("id", "fp"), max_distance).where("fp = leader").select(F.col("fp").alias("leader"), "component_id")
+    same = (prints.fp == leaders.leader) & prints.id.eqNullSafe(leaders.component_id)
+    kept = prints.join(leaders, same, "left_semi").groupBy("id", "fp").agg(F.min("number").alias("number"))
+    return rows.join(kept.select("number"), "number", "left_semi").select("row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import brute
 import pytest
@@ -10,7 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from channelscope.llm import language, license_scan, line_quality, pieces, queries, repeats, simhash
+from channelscope.llm import language, license_scan, license_templates, line_quality, pieces, queries, repeats, simhash
 
 
 def by_id(df, *columns):
@@ -65,6 +66,32 @@ def test_template_markup():
     assert not accepts("one three four") and not accepts("one three x y z four") and not accepts("one two two three x four")
 
 
+def test_regions_take_what_their_pattern_allows():
+    def accepts(match: str, text: str) -> bool:
+        found = license_scan.Automaton(f'copy of <<var;name="n";original="x";match="{match}">> to deal')
+        return found.matches(license_scan.words(f"copy of {text} to deal"), 0)
+
+    assert accepts(".{0,5000}", "w " * 4999) and not accepts(".{0,5000}", "w " * 5001)
+    assert accepts(".{2,}", "a b") and not accepts(".{2,}", "a") and accepts(".*", "") and accepts(".+", "w " * 30) and not accepts(".+", "")
+    assert accepts("(the|this) software", "The Software") and not accepts("(the|this) software", "that software")
+    with pytest.raises(ValueError, match="not understood"):
+        license_scan.Automaton("text <<var;name=unquoted>> more")
+
+
+def test_a_changed_disclaimer_is_not_the_whole_licence():
+    scanner = license_scan.Scanner([], license_scan.TEXTS)
+    for label, grant in license_templates.GRANTS.items():
+        filled = re.sub("<<var.*?>>", "the holders", re.sub("<<(begin|end)Optional>>", "", f"{grant} {license_templates.DISCLAIMERS[label]}"))
+        assert scanner.scan(filled)[5:] == (label, 1.0)
+        assert scanner.scan(filled.replace("OF THE USE", "").replace("OR THE USE", "").replace("WITH THE USE", ""))[5:] == (label, 0.8)
+
+
+def test_words_keep_their_vowel_signs():
+    for text, count in (("हिन्दी की किताब", 3), ("தமிழ் மொழி", 2), ("cafe\u0301 noir", 2)):
+        codes = language.spelled(text).tolist()
+        assert codes.count(32) == count + 1 and len(codes) == len(text) + 2
+
+
 def test_repeats_against_all_windows(documents, odd_documents):
     for df, length in ((documents, 20), (documents, 12), (odd_documents.where("doc_id is not null and text <> 'key of another text'").dropDuplicates(["doc_id"]), 20)):
         texts = by_id(df, "text")
