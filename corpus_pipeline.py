@@ -41,8 +41,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with the piece ids of their text."""
-    ready_for_python(spark)
-    return docs.withColumn("ids", pieces.encoder(queries.tokenizer_model())(F.col("text")))
+    # Workers share their memory with what earlier stages left on the executors.
+    ready_for_python(spark, megabytes=2)
+    return docs.withColumn("ids", pieces.encoder(queries.tokenizer_model(), units_kept=100_000)(F.col("text")))
 
 
 STAGES = [
