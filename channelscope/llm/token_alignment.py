@@ -39,7 +39,7 @@ from channelscope.llm.common import ready_for_python
 from channelscope.session import stage
 
 #: Parts of the first side's ids, text in one set of runs, runs merged at a time, and runs that pass one copy of the counts.
-PARTS, RUN_BYTES, FAN_IN, RUNS_PER_COPY = 16, 4 << 20, 64, 512
+PARTS, RUN_BYTES, FAN_IN, RUNS_PER_COPY = 16, 2 << 20, 64, 512
 #: Groups with more links than this are counted by distinct ids instead of link by link.
 LARGE_GROUP = 4096
 DOCUMENTS = -1
@@ -218,7 +218,7 @@ def align(df: DataFrame, a: str, b: bytes, key: str = "doc_id", text: str = "tex
     an empty text. Repeated rows and keys count as documents of their own.
     """
     spark = df.sparkSession
-    ready_for_python(spark)
+    ready_for_python(spark, megabytes=4)
     run_bytes, large_group = RUN_BYTES, LARGE_GROUP
     described = T.ArrayType(T.StructType([T.StructField("key", df.schema[key].dataType), *T.StructType.fromDDL(f"groups string, {COUNTS}").fields]))
     schema = T.StructType([*T.StructType.fromDDL(RUNS).fields, T.StructField("documents", described)])
