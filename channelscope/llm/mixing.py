@@ -5,6 +5,11 @@ certain, and a fraction, its inclusion probability. For the fractions, documents
 ranked by their random odds divided by their inclusion odds, and taken in that order
 until the source has its words. The size of the sample is thereby fixed, while
 documents keep unequal chances.
+
+One source may hold most documents. What the mix knows of each source is therefore written
+as a small table before documents are joined with it: Spark sees its size, sends it to all
+tasks if it is small, and leaves the documents where they are. A table of very many sources is
+joined by a shuffle instead, in which Spark splits what is too large for one task.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ BINS = 4096
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, cap: float) -> DataFrame:
-    """Add ``target`` to (source, source_size): words each source gives to the mix.
+    """Add ``target`` to ``source`` and ``source_size``: words each source gives to the mix.
 
     Sources in code-point order, NULL last, have ``weights`` in turn and divide
     ``share`` times all words. None gives over ``cap`` times its size; what is over goes
@@ -43,7 +48,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, c
     summed = summed.withColumn("full", F.col("used") + ratio * F.col("rest") <= F.col("total"))
     free = lambda c, full: F.coalesce(F.sum(F.when(F.col("full") == full, F.col(c))).over(everything), F.lit(0.0))
     part = (F.col("total") - free("most", True)) * F.col("weight") / free("weight", False)
-    return summed.select("source", "source_size", F.when(F.col("full"), F.col("most")).otherwise(part).alias("target"))
+    return summed.select(*sizes.columns, F.when(F.col("full"), F.col("most")).otherwise(part).alias("target"))
 
 
 def draw(*parts: Column, seed: int) -> Column:
@@ -78,7 +83,7 @@ def mix(
     )
     totals = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("weight")).alias("mass"))
     targets = source_targets(totals, weights, share, cap).withColumnRenamed("source", "s")
-    targets = targets.join(totals.select(F.col("source").alias("t"), "mass"), F.col("s").eqNullSafe(F.col("t"))).drop("t")
+    targets = stage(targets, "targets")
     expected = F.least(F.lit(float(cap)), F.coalesce(F.col("target") * F.col("weight") / F.nullif("mass", F.lit(0.0)), F.lit(0.0)))
     luck = draw("key", "source", "size", seed=seed)
     planned = docs.join(targets, docs.source.eqNullSafe(F.col("s"))).drop("s").withColumns({"expected": expected, "luck": luck})
@@ -100,6 +105,7 @@ def mix(
     last = bins.join(missing, same()).where("upto > missing").groupBy("source", "missing").agg(
         F.min_by(F.struct("bin", (F.col("upto") - F.col("words")).alias("before")), "bin").alias("last")
     ).select(F.col("source").alias("s"), "missing", "last.*").withColumnRenamed("bin", "last_bin")
+    last = stage(last, "last_bins")
     order = Window.partitionBy("source").orderBy("rank", "key", "size").rowsBetween(Window.unboundedPreceding, 0)
     edge = binned.join(last, same() & (F.col("bin") == F.col("last_bin"))).withColumn(
         "sum", F.col("before") + F.sum("size").over(order)
@@ -110,6 +116,7 @@ def mix(
     ).select(
         F.col("source").alias("s"), "cut", (F.col("missing") - F.coalesce("cut.sum", "before")).alias("gap"), "last_bin"
     )
+    cut = stage(cut, "cuts")
     place = F.struct("rank", "key", "size")
     within = F.when(F.col("cut").isNull(), F.floor(F.col("rank") * BINS) < F.col("last_bin")).otherwise(
         place <= F.struct("cut.rank", "cut.key", "cut.size")
@@ -122,6 +129,7 @@ def mix(
     filler = drawn.where("rank is not null and size > 0 and not extra").where(off < F.col("gap")).groupBy("source").agg(
         F.min(F.struct(off.alias("off"), "rank", "key", "size")).alias("filler")
     ).withColumnRenamed("source", "s")
+    filler = stage(filler, "fillers")
     drawn = drawn.join(filler, same(), "left")
     fills = F.coalesce(place == F.struct("filler.rank", "filler.key", "filler.size"), F.lit(False))
     copies = (F.col("whole") + (F.col("extra") | fills).cast("long")).alias("copies")
