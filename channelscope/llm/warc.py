@@ -6,8 +6,10 @@ revisit records that refer to it.
 
 The index has two levels. Its lines, one per capture, are sorted by the URL with the
 host reversed and packed into compressed blocks. A sparse directory holds the first
-and last key of each block. A lookup searches the directory, reads only the blocks that can
-hold the URL, and then only the byte ranges of the records found.
+and last key of each block, in one file for each range of keys. A lookup searches the
+directory, reads only the blocks that can hold the URL, and then only the byte ranges of the
+records found. Keys are looked up in their order, so each task reads the part of the directory
+that its own keys fall into.
 
 Archives and index lie in a folder that all executors reach; files are read and
 written by URI, so a shared disk or an object store will do.
@@ -22,13 +24,12 @@ import json
 import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from functools import cache
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.llm.common import ready_for_python
@@ -36,6 +37,7 @@ from channelscope.session import new_work_dir, stage
 
 BLOCK_LINES = 2000
 BATCH_BYTES = 4 << 20
+READ_BYTES = 16 << 20
 NO_ID = 1 << 64
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 ENTRY = "line string, surt string, file string, offset long, length long"
@@ -214,12 +216,17 @@ def write_index(captures: DataFrame, folder: str) -> str:
 DIRECTORY = "first string, last string, file string, offset long, length long"
 
 
-@cache
-def directory_at(uri: str) -> tuple[list[str], list[str], list[dict]]:
-    """First keys, last keys and blocks in the order of the index, read once by each Python worker."""
+def directory_files(spark: SparkSession, directory: str) -> list[tuple[str, str, str]]:
+    """First key, last key and URI of each file of a directory: one for every task that wrote the index."""
+    blocks = spark.read.schema(DIRECTORY).parquet(directory).withColumn("uri", F.col("_metadata.file_path"))
+    return [tuple(r) for r in blocks.groupBy("uri").agg(F.min("first"), F.max("last")).select("min(first)", "max(last)", "uri").collect()]
+
+
+def blocks_for(keys: list[str], uri: str) -> list[dict]:
+    """The blocks in one file of the directory that can hold any of the ``keys``, which are in order."""
     system, path = opened(uri)
-    rows = sorted(pq.read_table(path, filesystem=system).to_pylist(), key=lambda r: (r["first"], r["last"]))
-    return [r["first"] for r in rows], [r["last"] for r in rows], rows
+    blocks = pq.read_table(path, filesystem=system).to_pylist()
+    return [b for b in blocks if bisect_left(keys, b["first"]) < bisect_right(keys, b["last"])]
 
 
 def ranges(rows: list[dict]) -> Iterator[bytes]:
@@ -262,12 +269,12 @@ def lookup(urls: DataFrame, directory: str) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"surt": pa.array(map(surt, batch["url"].to_pylist()), pa.string())})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, last, blocks = directory_at(directory)
         for batch in batches:
-            hit: set[int] = set()
-            for key in batch["surt"].to_pylist():
-                hit.update(range(bisect_left(last, key), bisect_right(first, key)))
-            yield pa.RecordBatch.from_pylist([blocks[i] for i in sorted(hit)], schema_of(DIRECTORY))
+            asked = batch["surt"].to_pylist()
+            for first, last, uri in files:
+                within = asked[bisect_left(asked, first) : bisect_right(asked, last)]
+                if within:
+                    yield pa.RecordBatch.from_pylist(blocks_for(within, uri), schema_of(DIRECTORY))
 
     def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -275,11 +282,16 @@ def lookup(urls: DataFrame, directory: str) -> DataFrame:
                 lines = [json.loads(line) for line in gzip.decompress(block).decode().split("\n")]
                 yield pa.RecordBatch.from_pylist([dict(zip(("surt", "file", "offset", "length"), line)) for line in lines], schema_of(FOUND))
 
+    files = directory_files(urls.sparkSession, directory)
     parallel = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = stage(urls.select("url").distinct().mapInArrow(keys_of, "surt string").distinct(), "keys")
-    blocks = keys.mapInArrow(search, DIRECTORY).distinct().repartition(parallel)
+    in_order = keys.repartitionByRange("surt").sortWithinPartitions("surt")
+    blocks = in_order.mapInArrow(search, DIRECTORY).distinct().repartition(parallel)
     found = blocks.mapInArrow(read_blocks, FOUND).join(keys, "surt", "left_semi")
-    return found.mapInArrow(read_records, RECORD)
+    # Tasks get stretches of the archives, not numbers of rows: a row is tiny, the page behind it may not be.
+    stretch = F.floor(F.col("offset") / READ_BYTES)
+    dealt = found.repartition(parallel, "file", stretch).sortWithinPartitions("file", "offset")
+    return dealt.mapInArrow(read_records, RECORD)
 
 
 FOUND = "surt string, file string, offset long, length long"
