@@ -5,6 +5,10 @@ terminal punctuation and does not shout), navigation (menus and link bars) and
 boilerplate (notices found on every page of a site). Lines that fail are removed.
 A document that loses too much of its text that way is rejected.
 
+Boilerplate is mostly found by counting, in any language: a line is boilerplate if it
+stands between many different pairs of lines in the corpus. Lines of a text that was copied
+many times keep their neighbours, so copies do not make prose look like boilerplate.
+
 All rules are built-in SQL functions.
 """
 
@@ -30,6 +34,8 @@ BOILERPLATE = (
 )
 
 REPEAT_WINDOW = 8
+BUCKETS = 1024
+SPACES = " \t\r\x0b\x0c"
 
 
 def keeps_line(line: Column) -> Column:
@@ -45,6 +51,39 @@ def keeps_line(line: Column) -> Column:
     )
 
 
+def line_key(line: Column) -> Column:
+    """What lines are compared by: their hash without outer white space."""
+    return F.xxhash64(F.btrim(line, F.lit(SPACES)))
+
+
+def has_word(line: Column) -> Column:
+    return line.rlike(r"[^ \t\x0B\f\r]")
+
+
+def common_lines(df: DataFrame, text: str = "text", *, min_places: int = 20, min_share: float = 0.001) -> DataFrame:
+    """One row, ``common``: keys of the lines that stand in many places, dealt into ``BUCKETS`` arrays.
+
+    A place is a pair of neighbouring lines, the start and end of a text included. Many are
+    ``min_places`` and at least ``min_share`` of the number of texts. So there are at most
+    (lines per text / ``min_share``) such lines, however large the corpus is.
+    """
+    lines = F.filter(F.split(F.col(text), "\n"), has_word)
+    placed = let(
+        F.transform(lines, line_key),
+        lambda keys: F.transform(
+            keys, lambda key, i: F.struct(key.alias("key"), F.xxhash64(F.when(i > 0, F.get(keys, i - 1)), F.lit("|"), F.get(keys, i + 1)).alias("place"))
+        ),
+    )
+    places = df.select(F.explode(F.array_distinct(placed)).alias("line")).select("line.*").distinct()
+    n_texts = df.agg(F.count(text).alias("n_texts"))
+    many = places.groupBy("key").agg(F.count("*").alias("n")).join(F.broadcast(n_texts)).where(
+        F.col("n") >= F.greatest(F.lit(min_places), F.col("n_texts") * min_share)
+    )
+    dealt = many.groupBy(F.pmod("key", F.lit(BUCKETS)).alias("id")).agg(F.collect_list("key").alias("keys"))
+    all_buckets = df.sparkSession.range(BUCKETS).join(dealt, "id", "left").select("id", F.coalesce("keys", F.array().cast("array<bigint>")).alias("keys"))
+    return all_buckets.agg(F.sort_array(F.collect_list(F.struct("id", "keys"))).alias("all")).select(F.col("all.keys").alias("common"))
+
+
 def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     """How many words lie in a window of ``window`` words that the text holds twice or more."""
 
@@ -88,6 +127,8 @@ def clean_lines(
     min_words: int = 20,
     max_repeated_percent: int = 30,
     min_kept_share: float = 0.5,
+    min_places: int = 20,
+    min_share: float = 0.001,
 ) -> DataFrame:
     """Add the cleaned text, the measures and the verdict of every document.
 
@@ -100,22 +141,27 @@ def clean_lines(
     * ``kept``: not ``base_failed``, and at least ``min_kept_share`` of the words are left
 
     A NULL or empty text has no words, so it fails. Equal rows get equal results.
+    ``min_places`` and ``min_share`` say which lines are common, as in ``common_lines``. To
+    count them, ``df`` is read once more.
     """
+    common = max(df.columns, key=len) + "_common"  # no column of the table has this name
+    df = df.join(F.broadcast(common_lines(df, text, min_places=min_places, min_share=min_share).withColumnRenamed("common", common)))
+    is_common = lambda line: let(line_key(line), lambda key: F.array_contains(F.get(F.col(common), F.pmod(key, F.lit(BUCKETS)).cast("int")), key))
     whole = F.coalesce(F.col(text), F.lit(""))
     measured = df.withColumns({"clean_text": whole, "n_words": words_of(whole)})
     words, whole = F.col("n_words"), F.col("clean_text")
     lines = F.split(whole, "\n")
-    with_word = F.filter(lines, lambda line: line.rlike(r"[^ \t\x0B\f\r]"))
+    with_word = F.filter(lines, has_word)
     measured = measured.withColumns(
         {
             "word_chars": F.length(F.array_join(words, "")).cast("long"),
             "n_symbols": F.regexp_count(whole, F.lit(r"[#*$%&|<>]")).cast("long"),
             "n_dup_lines": let(with_word, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
             "n_repeat_words": repeated_words(words),
-            "clean_text": F.array_join(F.filter(lines, keeps_line), "\n"),
+            "clean_text": F.array_join(F.filter(lines, lambda line: keeps_line(line) & ~is_common(line)), "\n"),
             "n_words": F.size(words).cast("long"),
         }
-    )
+    ).drop(common)
     measured = measured.withColumn("n_clean_words", F.size(words_of(F.col("clean_text"))).cast("long"))
     n, left = F.col("n_words"), F.col("n_clean_words")
     failed = (n < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * n)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 
 import brute
 import pytest
@@ -34,6 +35,37 @@ def test_lines_that_are_not_prose_go(spark):
     assert found == {1: (prose, True), 2: ("", False)}
 
 
+def test_lines_of_many_places_are_boilerplate(spark):
+    """A notice in any language goes where it stands among other lines; a text copied as often stays whole."""
+    notices = ["Alle Angaben ohne Gewähr.", "सभी अधिकार सुरक्षित हैं।", "版权归原作者所有。"]
+    body = lambda i: "\n".join(" ".join(f"word{i}{x}{k}" for x in "abcdefgh") + "." for k in range(3))
+    copied = body("übernommen")
+    rows = [(i, f"{body(i)}\n {notices[i % 3]}\r\n{body(i + 1000)}") for i in range(90)]
+    rows += [(1000 + i, copied) for i in range(90)] + [(2000, None), (2001, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = by_id(line_quality.clean_lines(df), "clean_text", "kept")
+    assert found == {
+        i: (f"{body(i)}\n{body(i + 1000)}" if i < 90 else copied if i < 2000 else "", i < 2000) for i, _ in rows
+    }
+    few = by_id(line_quality.clean_lines(df, min_places=31), "clean_text")
+    assert few[0] == (rows[0][1],)
+
+
+def test_common_lines_equal_a_plain_count(spark, documents):
+    places = defaultdict(set)
+    texts = [t for (t,) in by_id(documents, "text").values() if t is not None]
+    for text in texts:
+        lines = [x.strip(" \t\r\x0b\x0c") for x in text.split("\n") if brute.words(x)]
+        for before, line, after in zip([None, *lines], lines, [*lines[1:], None]):
+            places[line].add((before, after))
+    expected = [line for line, found in places.items() if len(found) >= max(3, 0.001 * len(texts))]
+    keys = spark.createDataFrame([(x,) for x in expected], "line string").select(line_quality.line_key(F.col("line")))
+    (common,) = line_quality.common_lines(documents, min_places=3).first()
+    assert expected and sorted(k for bucket in common for k in bucket) == sorted(r[0] for r in keys.collect())
+    (none,) = line_quality.common_lines(documents.where("false")).first()
+    assert none == [[]] * line_quality.BUCKETS
+
+
 def test_license_phrases(documents, odd_documents, spark):
     made = spark.createDataFrame([(1, "MIT-License, the mit license; GNU General Public License. É mit licenses")], "doc_id long, text string")
     for df in (documents, odd_documents.where("doc_id <> 3"), made):
