@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from channelscope.operators import flatten
-from channelscope.plans import metrics, reports, selection
+from channelscope.plans import metrics, reports, selection, timelines
 
 
 def plan_text(df) -> str:
@@ -38,3 +38,8 @@ def test_full_rank_orders_distinct_values_by_range(spark, small_tables):
     windows = [line for line in text.split("\n") if line.strip().lstrip("+- :").startswith("Window [")]
     assert windows and all("_value_range" in line or "sum(_size" in line for line in windows)
     assert "Window [rank(" not in text
+
+
+def test_each_history_is_sorted_once_per_median(spark, small_tables):
+    text = timelines.unusual_gains(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("sort_array(") + text.count("array_sort(") == 2
