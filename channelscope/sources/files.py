@@ -110,12 +110,14 @@ def write_json_pages(pages: DataFrame, path: str, partition_by: list[str], mode:
     """Write pages as JSON Lines (one page object per line), partitioned, UTF-8, no ASCII escaping.
 
     Pages are brought together by partition first, so that a partition has few files
-    whatever the number of tasks.
+    whatever the number of tasks. Pages repeat their field names and most of their text from run
+    to run, so the files are compressed with gzip; JSON readers of Spark and other tools take them as they are.
     """
     (
         pages.hint("rebalance", *partition_by).write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .option("timestampFormat", JSON_TIME_FORMAT)
+        .option("compression", "gzip")
         .partitionBy(*partition_by)
         .json(path)
     )

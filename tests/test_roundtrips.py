@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+from pathlib import Path
 
 from helpers import bag, empty_as_null
 from pyspark.sql import functions as F
@@ -98,6 +99,13 @@ def test_raw_pages_round_trip(spark, small_tables, scratch):
     assert bag(back.collect()) == bag(original.collect())
 
 
+def test_raw_pages_take_far_less_room_than_their_text(spark, small_tables, scratch):
+    exports.write_raw_pages(spark, small_tables, scratch)
+    pages = exports.read_raw_pages(spark, scratch, "video")
+    text = pages.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    assert 0 < sum(f.stat().st_size for f in Path(scratch, "entity=video").rglob("part-*")) < text / 3
+
+
 def test_raw_zone_keeps_bodies_and_replaces_only_present_dates(spark, small_tables, scratch):
     first = exports.publish_raw_zone(spark, small_tables, scratch)
     records = spark.read.parquet(f"{small_tables}/landing_files.parquet")
