@@ -194,4 +194,5 @@ def identify(df: DataFrame, model: LanguageFilter, text: str = "text") -> DataFr
             ["lang_pred", "score"],
         )
 
-    return df.withColumn("language", of(F.col(text)))
+    # Otherwise a filter on the result would judge every text a second time, in a worker of its own.
+    return df.withColumn("language", of.asNondeterministic()(F.col(text)))

@@ -121,7 +121,8 @@ def one_of_each(
 
     If several linked rows share that key and fingerprint, one of them stays.
     """
-    ready_for_python(df.sparkSession)
+    # Whole rows are written while the workers run, so these get small batches.
+    ready_for_python(df.sparkSession, megabytes=2)
     numbered = df.select(
         F.struct("*").alias("row"), F.col(key).alias("id"), simhash(F.col(text), shingle).alias("fp"), F.monotonically_increasing_id().alias("number")
     )

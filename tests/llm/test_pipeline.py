@@ -23,6 +23,12 @@ def test_every_stage_keeps_whole_documents(spark, small_tables):
     assert found.where("size(ids) = 0 and length(text) > 0").count() == 0
 
 
+def test_the_language_of_a_text_is_found_once(spark, small_tables):
+    documents = spark.read.parquet(f"{small_tables}/documents.parquet")
+    plan = corpus_pipeline.with_language(spark, documents, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [") == 1
+
+
 def test_one_row_of_each_group_stays(spark, documents, odd_documents, no_documents):
     for df in (documents, odd_documents):
         kept = Counter(r["doc_id"] for r in simhash.one_of_each(df).collect())
