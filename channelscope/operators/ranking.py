@@ -101,6 +101,15 @@ def number_within(
     return placed.withColumn(out, (F.col(_OFFSET) + inside).cast("int")).drop(_OFFSET, _RANGE)
 
 
+def position_within(
+    df: DataFrame, group: str, value: str, out: str = "ranking", method: str = "rank", tie_break: Sequence[Column] = (), **how: bool | int | None
+) -> DataFrame:
+    """Add ``out`` by :func:`rank_within`, or with ``method='row_number'`` by :func:`number_within`, which take ``how``."""
+    if method == "rank":
+        return rank_within(df, group, value, out, **how)
+    return number_within(df, group, value, tie_break, out, **how)
+
+
 def median_within(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
     """One row per group with a non-NULL value: the exact median of ``value`` as a DOUBLE.
 
