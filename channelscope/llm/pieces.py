@@ -1,11 +1,11 @@
 """Encoding text with merge-type SentencePiece vocabularies, and decoding it.
 
-A text is cut where no merge can cross: before each run of spaces and around line
-breaks. Each distinct unit is then merged with an agenda of adjacent symbol pairs,
-best score first and leftmost among equals. The new units of a batch are merged side
-by side: each round takes the best pair of every unit. Units recur, so each Python
-worker keeps the latest ones. Every new unit is encoded by the sentencepiece library
-as well, in one call for each batch, and a difference stops the job.
+A text is cut where no merge can cross: before the white space between words, if it
+begins with a space or a line break. Each distinct unit is then merged with an agenda
+of adjacent symbol pairs, best score first and leftmost among equals. The new units of
+a batch are merged side by side: each round takes the best pair of every unit. Units
+recur, so each Python worker keeps the latest ones. Every new unit is encoded by the
+sentencepiece library as well, and a difference stops the job.
 """
 
 from __future__ import annotations
@@ -22,13 +22,24 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from channelscope.llm.units import UNITS_KEPT, Units
+
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
-UNITS_KEPT = 400_000
 # Units merged side by side at a time, and the length up to which they are.
 SIDE_BY_SIDE, LONG = 50_000, 100
 
 
+def within_words(spec) -> bool:
+    """Whether a model merges, falls back to bytes, leaves texts as they are, and has no piece that goes on after a word."""
+    norm, types = spec.normalizer_spec, [p.type for p in spec.pieces]
+    return (
+        spec.trainer_spec.model_type == 2 and types.count(BYTE) == 256 and norm.name == "identity"
+        and not norm.remove_extra_whitespaces and norm.add_dummy_prefix and not set(types) - {NORMAL, 2, 3, BYTE}
+        and not any(SPACE in p.piece.lstrip(SPACE) or "\n" in p.piece for p in spec.pieces if p.type == NORMAL)
+    )
+
+
 class Vocabulary:
     """Pieces, scores and the agenda of one model file."""
 
@@ -42,13 +53,7 @@ class Vocabulary:
         self.scores = [p.score for p in spec.pieces]
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(spec.pieces) if p.type == BYTE}
         self.spelled = [self.spelling(p) for p in spec.pieces]
-        norm = spec.normalizer_spec
-        if (
-            spec.trainer_spec.model_type != 2 or len(self.bytes) != 256 or norm.name != "identity"
-            or norm.remove_extra_whitespaces or not norm.add_dummy_prefix
-            or {p.type for p in spec.pieces} - {NORMAL, 2, 3, BYTE}
-            or any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids)
-        ):
+        if not within_words(spec):
             raise ValueError("not a merge vocabulary with byte fallback whose pieces stay within words")
 
         self.set_pairs()
@@ -65,6 +70,8 @@ class Vocabulary:
         self.joined = np.array([joined for _, joined in pairs] + [-1])
         self.ranks = np.array([order[self.scores[joined]] for _, joined in pairs] + [len(order)])
         self.characters = np.full(0x110000, -1)
+        # Characters of one byte that are no pieces, such as line breaks, are that byte's piece and join nothing.
+        self.characters[:128] = [self.bytes[b] for b in range(128)]
         for p, i in self.ids.items():
             if len(p) == 1:
                 self.characters[ord(p)] = i
@@ -106,7 +113,6 @@ class Vocabulary:
             ids += [found] if found is not None else [self.bytes[b] for b in s.encode()]
         return ids
 
-
     def places(self, symbols: np.ndarray, owners: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Where the pairs that begin ``at`` stand among all pairs; the last place if nowhere."""
         after = np.minimum(at + 1, len(symbols) - 1)
@@ -145,52 +151,36 @@ class Vocabulary:
         return ids[np.argsort(owners, kind="stable")].astype(np.int32), np.bincount(owners, minlength=len(units))
 
 
-class Units(dict):
-    """Numbers of the latest units, whose ids lie in one array; new units get theirs by ``learn``."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self.vocabulary = vocabulary
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.new: list[str] = []
-        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
-
-    def __missing__(self, unit: str) -> int:
-        self[unit] = number = len(self)
-        self.new.append(unit)
-        return number
-
-    def learn(self) -> None:
-        """Merge the new units and hold them against the library."""
-        for at in range(0, len(self.new), SIDE_BY_SIDE):
-            units = self.new[at : at + SIDE_BY_SIDE]
-            ids, sizes = self.vocabulary.merge_all(units)
-            # The library puts a space before every text; a line break keeps a unit without one apart from it.
-            plain = [u[1:] if u[0] == SPACE != u else "\n" + u for u in units]
-            encoded = self.vocabulary.library.encode(plain, num_threads=1)
-            expected = [e[2:] if text[0] == "\n" else e for text, e in zip(plain, encoded)]
-            if ids.tolist() != list(chain.from_iterable(expected)) or sizes.tolist() != [*map(len, expected)]:
-                own = np.split(ids, np.cumsum(sizes)[:-1])
-                wrong = next(u for u, o, e in zip(units, own, expected) if o.tolist() != e)
-                raise ValueError(f"unit {wrong!r} is encoded otherwise by the library")
-            self.ids = np.concatenate([self.ids, ids])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        self.new = []
-
-    def ids_of(self, numbers: np.ndarray) -> np.ndarray:
-        """The ids of units, one after the other."""
-        starts = self.ends[numbers]
-        sizes = self.ends[numbers + 1] - starts
-        ends = np.cumsum(sizes)
-        return self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
+    def encode(self, units: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Piece ids of units and how many each has, held against the library."""
+        done = [self.merge_checked(units[at : at + SIDE_BY_SIDE]) for at in range(0, len(units), SIDE_BY_SIDE)]
+        return [tuple(map(np.concatenate, zip(*done)))]
+
+    def merge_checked(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = self.merge_all([u.replace(" ", SPACE) for u in units])
+        expected = encode_units(self.library, units)
+        if ids.tolist() != list(chain.from_iterable(expected)) or sizes.tolist() != [*map(len, expected)]:
+            own = np.split(ids, np.cumsum(sizes)[:-1])
+            wrong = next(u for u, o, e in zip(units, own, expected) if o.tolist() != e)
+            raise ValueError(f"unit {wrong!r} is encoded otherwise by the library")
+        return ids, sizes
+
+
+def encode_units(library: sentencepiece.SentencePieceProcessor, units: list[str]) -> list[list[int]]:
+    """What the library makes of units that begin with a space or a line break.
+
+    It puts a space before every text; a line break keeps a unit without one apart from it.
+    """
+    spaced = [u[0] == " " != u for u in units]
+    encoded = library.encode([u[1:] if s else "\n" + u for u, s in zip(units, spaced)], num_threads=1)
+    return [e if s else e[2:] for e, s in zip(encoded, spaced)]
 
 
 @cache
-def units_of(model: bytes) -> Units:
-    """The units of a model, one object for each Python worker."""
-    return Units(Vocabulary(model))
+def units_of(model: bytes) -> tuple[Vocabulary, Units]:
+    """A model and its latest units, kept by each Python worker."""
+    vocabulary = Vocabulary(model)
+    return vocabulary, Units(vocabulary.encode)
 
 
 def encoder(model: bytes, units_kept: int = UNITS_KEPT):
@@ -198,22 +188,15 @@ def encoder(model: bytes, units_kept: int = UNITS_KEPT):
 
     Each Python worker keeps about ``units_kept`` units for the texts to come; fewer take less memory and more time.
     """
-    cut = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        units = units_of(model)
-        if len(units) > units_kept:
-            units.forget()
-        numbers = []
-        for text in texts:
-            value = text.as_py()
-            found = cut.findall(SPACE + value.replace(" ", SPACE)) if value else ()
-            numbers.append(np.fromiter(map(units.__getitem__, found), np.int32, len(found)))
-        units.learn()
-        ids = [units.ids_of(n) for n in numbers]
+        _, units = units_of(model)
+        sizes, numbers = units.of(pc.replace_substring(texts, SPACE, " "), units_kept)
+        ends = np.cumsum(sizes)
+        ids = [units.ids_of(numbers[i:j])[0] for i, j in zip(ends - sizes, ends)]
         offsets = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([units.ids[:0], *ids])))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
     return encode
 
@@ -223,7 +206,7 @@ def decoder(model: bytes):
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        spelled = pa.array(units_of(model).vocabulary.spelled, pa.binary())
+        spelled = pa.array(units_of(model)[0].spelled, pa.binary())
         ids = pc.fill_null(ids, pa.scalar([], ids.type))
         pieces = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), spelled.take(ids.flatten()))
         texts = zip(pc.binary_join(pieces, b"").to_pylist(), pc.list_slice(ids, 0, 1).to_pylist())
