@@ -19,23 +19,27 @@ A corpus holds more links than fit in memory, so they are counted in sorted runs
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import uuid
 from collections.abc import Iterator
 from functools import cache
 from heapq import merge as heap_merge
-from itertools import groupby
+from itertools import chain, groupby
 from math import ceil
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from channelscope.llm.common import ready_for_python
+from channelscope.llm.pieces import encode_units, within_words
+from channelscope.llm.units import Units
 from channelscope.session import stage
 
 #: Parts of the first side's ids, text in one set of runs, runs merged at a time, and runs that pass one copy of the counts.
@@ -43,6 +47,8 @@ PARTS, RUN_BYTES, FAN_IN, RUNS_PER_COPY = 16, 2 << 20, 64, 512
 #: Groups with more links than this are counted by distinct ids instead of link by link.
 LARGE_GROUP = 4096
 DOCUMENTS = -1
+#: Stands for a unit of text whose tokens do not spell it.
+MISSPELT = -1
 
 COUNTS = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint"
 RUNS = "run string, part int, n_documents int, links binary, holders binary"
@@ -68,11 +74,22 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def splits_words(a: str) -> bool:
+    """Whether a byte-level tokenizer, given as JSON, cuts every text at the spaces before words and leaves it as it is."""
+    spec = json.loads(a)
+    before = spec.get("pre_tokenizer") or {}
+    return (
+        before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space", True)
+        and not any(spec.get(k) for k in ("normalizer", "truncation", "padding")) and all(t["special"] for t in spec["added_tokens"])
+    )
+
+
 class Tokenizers:
     """A byte-level tokenizer (a) and a merge-type SentencePiece model (b), with the bytes of their tokens."""
 
     def __init__(self, a: str, b: bytes) -> None:
         import sentencepiece
+        from sentencepiece import sentencepiece_model_pb2
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import tokenizers
@@ -89,17 +106,35 @@ class Tokenizers:
         #: Ids as text with what follows them: a comma within a side, a bar between the sides, a semicolon between groups.
         self.written = [f"{i}{s}" for n in (size, len(pieces)) for i in range(n) for s in ",|;"]
 
-    def encode(self, texts: list[str | None]) -> tuple[list, list]:
-        """Ids of both sides for each text; none where the tokens of a side do not spell the text."""
-        spaced = [" " + (t or "") for t in texts]
-        found = self.a.encode_batch_fast(spaced, add_special_tokens=False)
-        sides = [e.ids for e in found], self.b.encode([t or "" for t in texts], num_threads=1)
-        for i, text in enumerate(spaced):
-            data = text.encode()
-            spelled = (b"".join(map(table.__getitem__, side[i])) for table, side in zip((self.bytes_a, self.bytes_b), sides))
-            if not texts[i] or any(s != data for s in spelled):
-                sides[0][i], sides[1][i] = [], []
-        return sides
+        spec = sentencepiece_model_pb2.ModelProto()
+        spec.ParseFromString(b)
+        #: Texts are encoded word by word, or whole if a token may go on after a word.
+        self.units = Units(self.encode, whole=not (splits_words(a) and within_words(spec)))
+
+    def encode(self, units: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids of units on both sides, one after the other, and how many each has; a lone -1 where a side does not spell the unit."""
+        found = [e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)], encode_units(self.b, units)
+        data = pa.array([unit.encode() for unit in units], pa.binary())
+        for table, side in zip((self.bytes_a, self.bytes_b), found):
+            ids, sizes = flat(side)
+            ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+            tokens = pa.ListArray.from_arrays(ends, pa.array(table, pa.binary()).take(pa.array(ids)))
+            for i in np.flatnonzero(pc.not_equal(pc.binary_join(tokens, b""), data)):
+                side[i] = [MISSPELT]
+        return [flat(side) for side in found]
+
+    def encode_texts(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For both sides all ids in a row, and the number of each one's text; none for texts that a side does not spell."""
+        sizes, numbers = self.units.of(texts)
+        text_of = np.repeat(np.arange(len(texts)), sizes)
+        sides = []
+        for side in range(2):
+            ids, n = self.units.ids_of(numbers, side)
+            sides.append((ids, np.repeat(text_of, n)))
+        spelt = np.ones(len(texts), bool)
+        for ids, text in sides:
+            spelt[text[ids == MISSPELT]] = False
+        return [(ids[spelt[text]], text[spelt[text]]) for ids, text in sides]
 
 
 @cache
@@ -109,18 +144,17 @@ def tokenizers_of(a: str, b: bytes) -> Tokenizers:
 
 
 def flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids in a row, and the number of each one's document."""
+    """All ids in a row, and how many each unit has."""
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    return np.concatenate([np.array(i, np.int64) for i in ids]), np.repeat(np.arange(len(ids)), sizes)
+    return np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum()), sizes
 
 
 class Alignment:
     """Groups of a few documents: ids, documents and groups of the tokens of both sides."""
 
-    def __init__(self, coders: Tokenizers, texts: list[str | None], large_group: int = LARGE_GROUP) -> None:
+    def __init__(self, coders: Tokenizers, texts: pa.Array, large_group: int = LARGE_GROUP) -> None:
         self.coders, self.n, self.large_group = coders, len(texts), large_group
-        sides = coders.encode(texts)
-        (self.a, self.doc_a), (self.b, self.doc_b) = map(flat, sides)
+        (self.a, self.doc_a), (self.b, self.doc_b) = coders.encode_texts(texts)
         # Both sides spell all texts in full, so their byte offsets may run on over the documents.
         ends_a, ends_b = (np.cumsum(length[ids]) for length, ids in zip(coders.lengths, (self.a, self.b)))
         shared = np.zeros(len(ends_b) + 1, np.int64)
@@ -228,7 +262,7 @@ def align(df: DataFrame, a: str, b: bytes, key: str = "doc_id", text: str = "tex
         for batch in batches:
             for rows in slices(batch["text"], run_bytes):
                 part = batch.slice(rows.start, rows.stop - rows.start)
-                found, run = Alignment(coders, part["text"].to_pylist(), large_group), str(uuid.uuid4())
+                found, run = Alignment(coders, part["text"], large_group), str(uuid.uuid4())
                 groups = found.groups()
                 if digest:
                     groups = [g and hashlib.sha256(g.encode()).hexdigest() for g in groups]

@@ -6,6 +6,7 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -105,3 +106,14 @@ def test_digests_of_all_documents(spark, small_tables, coders):
     for (doc_id, _), row in zip(texts.items(), plain(list(texts.values()), coders)):
         groups = row[-1] and hashlib.sha256(row[-1].encode()).hexdigest()
         assert tuple(found[doc_id][c] for c in ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")) == (*row[:4], groups)
+
+
+def test_tokens_that_go_on_after_a_word(spark, coders):
+    """A tokenizer with a token of several words gets its texts whole."""
+    changed = tokenizers.Tokenizer.from_str(coders[0].to_str())
+    changed.add_tokens(["lo tok"])
+    model = queries.tokenizer_pair()[1]
+    found = token_alignment.Tokenizers(changed.to_str(), model)
+    (ids, text), _ = found.encode_texts(pa.array(["Hello tokens", None, "Hello"]))
+    assert changed.token_to_id("lo tok") in ids[text == 0]
+    assert ids[text == 0].tolist() == changed.encode(" Hello tokens", add_special_tokens=False).ids

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from channelscope.llm import pieces, queries
+from channelscope.llm import pieces, queries, token_alignment
 from channelscope.llm.units import Units, cut
 
 # Made up: white space of all widths, marks, contractions, other scripts and plain words in random order.
@@ -33,11 +33,16 @@ def test_units_are_encoded_as_in_their_texts():
     sizes, which, distinct = cut(pa.array(["left out", *texts]).slice(1))
     assert b"".join(distinct[i] for i in which).decode() == "".join(" " + t for t in texts if t)
     assert len(distinct) < len(which) == sizes.sum()
-    vocabulary, units = pieces.units_of(queries.tokenizer_model())
+    coders = token_alignment.tokenizers_of(*queries.tokenizer_pair())
+    assert not coders.units.whole
+    found = coders.encode_texts(pa.array(texts))
+    whole_a = [e.ids if t else [] for t, e in zip(texts, coders.a.encode_batch_fast([" " + (t or "") for t in texts], add_special_tokens=False))]
+    whole_b = [coders.b.encode(t) if t else [] for t in texts]
+    _, units = pieces.units_of(queries.tokenizer_model())
     sizes, numbers = units.of(pa.array(texts))
     ids, n = units.ids_of(numbers)
-    text = np.repeat(np.repeat(np.arange(len(texts)), sizes), n)
-    assert [ids[text == i].tolist() for i in range(len(texts))] == [vocabulary.library.encode(t) if t else [] for t in texts]
+    for (ids, text), whole in zip([*found, (ids, np.repeat(np.repeat(np.arange(len(texts)), sizes), n))], (whole_a, whole_b, whole_b)):
+        assert [ids[text == i].tolist() for i in range(len(texts))] == whole
 
 
 def test_known_units_are_not_encoded_again():
