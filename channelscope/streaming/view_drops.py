Find view drops with built-in functions instead of Python state (streaming_view_drops)

Symptom: streaming_view_drops spent 435 task seconds per input GB, 372 of them in Python, to find a few thousand alerts.
Evidence: One stage took nearly all of it: it called a pandas function once per video, and the cost per call far outweighed the few dozen counts it looked at.
Fix: The stream now collects each video's counts per overlapping event-time window and compares neighbouring runs with array functions. Windows overlap by the days compared, so no pair of runs is missed. Files later than the wait still count while their window is open. A work folder of the former version cannot be continued; start a new one.
Effect: at 1 GB of input CPU 1669 -> 421 s, shuffle 0.13 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 36 -> 35 MB; at 6 GB of input CPU 6768 -> 803 s, shuffle 0.78 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 40 -> 13 s, peak JVM execution memory of a task 42 -> 35 MB; with hot keys, at 1 GB of input CPU 1457 -> 526 s, shuffle 0.13 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 36 -> 35 MB.

@@ -1,29 +1,27 @@
 """Alerts when a video's view count falls from one run to the next, as files land.
 
-The stream keeps each video's counts of recent runs. A file that lands out of order takes its
-place by run time, which can raise, change or withdraw an alert; every such change is written,
-and the last one for a run counts. Videos without news leave the state.
+The stream keeps each video's counts of recent runs, in overlapping periods of some weeks. A file
+that lands out of order takes its place by run time, which can raise, change or withdraw an alert.
+Whenever counts arrive in a period in which they ever fell, the alerts that stand in it are written
+again, and the last ones count. Periods that are over leave the state, and with them videos without news.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from channelscope.functions.counters import to_count
 from channelscope.functions.stamps import run_stamp, stamp_instant
 from channelscope.operators import flatten
 from channelscope.streaming.changes import read_changes, start_changes
 
-DAY = 86400
 # A file counts if it landed within so many days of its run, and a run is compared with the one before if that is as near.
 LANDED_WITHIN = COMPARED_WITHIN = 7
-# The stream waits twice as long for late files, so that files read a little out of order still count.
+# The stream waits at least twice as long for late files, so that files read a little out of order still count.
 WAIT_DAYS = 14
-CHANGES = "video_id STRING, run BIGINT, views_count BIGINT, prev_run BIGINT, prev_views_count BIGINT"
+DROP = "run_time: TIMESTAMP, views_count: BIGINT, prev_run_time: TIMESTAMP, prev_views_count: BIGINT"
+CHANGES = f"video_id STRING, period STRUCT<start: TIMESTAMP, end: TIMESTAMP>, drops ARRAY<STRUCT<{DROP}>>"
 
 
 def landed_counts(pages: DataFrame, within: int = LANDED_WITHIN) -> DataFrame:
@@ -36,55 +34,47 @@ def landed_counts(pages: DataFrame, within: int = LANDED_WITHIN) -> DataFrame:
 
 
 def find_drops(counts: DataFrame, compared_within: int = COMPARED_WITHIN, wait: int = WAIT_DAYS) -> DataFrame:
-    """Changes of alerts in a stream of :func:`landed_counts`: the drop at a run, or NULLs where there is none any more."""
-    span = compared_within * DAY
-
-    def drops(seen: dict) -> dict:
-        """run -> (views, run before, views before) where the views fell."""
-        runs = sorted(seen)
-        pairs = zip(runs, runs[1:])
-        return {b: (seen[b], a, seen[a]) for a, b in pairs if b - a <= span and seen[b] < seen[a]}
-
-    def update(key: tuple, batches: Iterator, state: GroupState) -> Iterator:
-        import pandas as pd
-
-        if state.hasTimedOut:
-            state.remove()
-            return
-        seen = dict(zip(*state.get)) if state.exists else {}
-        before = drops(seen)
-        for batch in batches:
-            for run, views in zip(batch["run"].tolist(), batch["views_count"].tolist()):
-                seen[run] = max(views, seen.get(run, views))
-        after = drops(seen)
-        changed = [run for run in before.keys() | after.keys() if before.get(run) != after.get(run)]
-        if changed:
-            rows = [(key[0], run, *after.get(run, (None, None, None))) for run in sorted(changed)]
-            yield pd.DataFrame(rows, columns=["video_id", "run", "views_count", "prev_run", "prev_views_count"]).astype(
-                {"views_count": "Int64", "prev_run": "Int64", "prev_views_count": "Int64"}
-            )
-        watermark = state.getCurrentWatermarkMs()
-        kept = sorted(run for run in seen if run >= watermark // 1000 - span)
-        state.update((kept, [seen[run] for run in kept]))
-        state.setTimeoutTimestamp(max((max(seen) + span) * 1000, watermark + 1))
-
-    rows = counts.withWatermark("run_time", f"{wait} days").withColumn("run", F.unix_seconds("run_time"))
-    return rows.groupBy("video_id").applyInPandasWithState(
-        update, CHANGES, "runs ARRAY<BIGINT>, views ARRAY<BIGINT>", "update", GroupStateTimeout.EventTimeTimeout
-    )
+    """Changes of alerts in a stream of :func:`landed_counts`: the drops that stand in a video's period, maybe none any more."""
+    # Each period begins with the last days of the one before, so that it holds all that its own later runs are compared with.
+    period = F.window("run_time", f"{5 * compared_within} days", f"{4 * compared_within} days").alias("period")
+    span = F.make_dt_interval(F.lit(compared_within))
+    seen = F.sort_array(F.collect_set(F.struct("run_time", "views_count"))).alias("seen")
+    periods = counts.withWatermark("run_time", f"{wait} days").groupBy("video_id", period).agg(seen)
+    # Where counts never fell, whichever of them had landed, there is no alert to raise or withdraw.
+    fell = periods.where(F.col("seen.views_count") != F.sort_array("seen.views_count"))
+
+    # Of several counts of a run, the greatest is the last.
+    last_of_run = lambda count, i: ~count["run_time"].eqNullSafe(F.get("seen", i + 1)["run_time"])
+    runs = fell.select("video_id", "period", F.filter("seen", last_of_run).alias("runs"))
+
+    def with_previous(count: Column, i: Column) -> Column:
+        previous = F.get("runs", i - 1)
+        return F.struct(
+            count["run_time"].alias("run_time"), count["views_count"].alias("views_count"),
+            previous["run_time"].alias("prev_run_time"), previous["views_count"].alias("prev_views_count"),
+        )
+
+    def is_drop(run: Column) -> Column:
+        own = run["run_time"] >= F.col("period.start") + span
+        return own & (run["views_count"] < run["prev_views_count"]) & (run["run_time"] <= run["prev_run_time"] + span)
+
+    return runs.select("video_id", "period", F.filter(F.transform("runs", with_previous), is_drop).alias("drops"))
 
 
 def watch_views(counts: DataFrame, work_dir: str) -> None:
-    """Take all files that a stream of :func:`landed_counts` has so far; alerts and checkpoint are kept under ``work_dir``."""
+    """Take all files that a stream of :func:`landed_counts` has so far; alerts and checkpoint are kept under ``work_dir``.
+
+    Periods leave the state between batches, so an archive too large for the executors' memory is best taken some files at a time.
+    """
     start_changes(find_drops(counts), f"{work_dir}/drops", f"{work_dir}/checkpoint", "update").awaitTermination()
 
 
 def current_drops(spark: SparkSession, work_dir: str) -> DataFrame:
     """The alerts that stand: one row per video and run whose views are below those of the run before."""
     changes = read_changes(spark, f"{work_dir}/drops", CHANGES)
-    last = changes.groupBy("video_id", "run").agg(F.max_by(F.struct("views_count", "prev_run", "prev_views_count"), "batch_id").alias("last"))
-    wall_time = lambda seconds: F.timestamp_seconds(seconds).cast("timestamp_ntz")
-    return last.where("last.prev_run IS NOT NULL").select(
-        "video_id", wall_time("run").alias("datetime"), "last.views_count", wall_time("last.prev_run").alias("prev_datetime"),
-        "last.prev_views_count", (F.col("last.prev_views_count") - F.col("last.views_count")).alias("views_lost"),
+    last = changes.groupBy("video_id", "period").agg(F.max_by("drops", "batch_id").alias("drops"))
+    wall_time = lambda name: F.col(name).cast("timestamp_ntz")
+    return last.select("video_id", F.inline("drops")).select(
+        "video_id", wall_time("run_time").alias("datetime"), "views_count", wall_time("prev_run_time").alias("prev_datetime"),
+        "prev_views_count", (F.col("prev_views_count") - F.col("views_count")).alias("views_lost"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,6 +12,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from channelscope.plans import live
+from channelscope.streaming import view_drops
+from channelscope.streaming.changes import page_stream
 
 
 def in_parts(spark, tables_dir, folder, parts):
@@ -59,6 +62,37 @@ def test_a_late_run_between_two_others_withdraws_an_alert(spark, small_tables, s
     assert states == [{(3, 5, 9, 4)}, {(2, 4, 9, 5)}, {(2, 4, 9, 5)}, {(2, 4, 9, 5)}]
 
 
+def test_odd_counts_give_the_alerts_of_all_rows_together(spark, small_tables, scratch):
+    """Made-up counts: repeats, gaps of just a week, several counts of a run, NULLs, and runs on both sides of any border of weeks."""
+    start, dealt = datetime(2026, 9, 1, 6), random.Random(7)
+
+    def page(day, landed, **views):
+        items = [{"id": None if video == "none" else video, "statistics": {"viewCount": v}} for video, v in views.items()]
+        path = f"h_video_page_1_{start + timedelta(days=day):%Y%m%d%H%M%S}.json"
+        return {"path": path, "landed_at": start + timedelta(days=landed), "items": items}
+
+    counts = lambda: {video: dealt.choice(["3", "4", "5", " 6 ", "x", None]) for video in ("a", "b", "none")}
+    pages = [page(day, day + dealt.choice([0, 1, 7, 8]), **counts()) for day in range(50) for _ in range(dealt.choice([0, 1, 1, 2]))]
+    pages += [page(day, day, week=str(99 - day)) for day in (0, 7, 14, 21, 29, 36)] + pages[:9]
+    pages += [{"path": "h_video_page_1_20261301000000.json", "landed_at": start, "items": [{"id": "a"}]}, dict(page(3, 3), items=None)]
+    pages.sort(key=lambda p: p["landed_at"])
+    folder = write_tables(spark, small_tables, f"{scratch}/tables", video_pages=pages[:30])
+    live.streaming_view_drops(spark, folder, f"{scratch}/work")
+    rows = spark.createDataFrame(pages[30:], spark.read.parquet(f"{folder}/video_pages.parquet").schema)
+    rows.coalesce(1).write.mode("append").parquet(f"{folder}/video_pages.parquet")
+    found = bag(live.streaming_view_drops(spark, folder, f"{scratch}/work").collect())
+    con = duck_for(small_tables)
+    con.execute(f"CREATE OR REPLACE VIEW video_pages AS SELECT * FROM read_parquet('{folder}/video_pages.parquet/*.parquet')")
+    assert found == bag(con.execute(live.STREAMING_VIEW_DROPS_SQL).fetchall())
+    assert sum(row[0] == "week" for row in found) == 4 and {row[0] for row in found} == {"a", "b", "week"}
+
+
+def test_view_drops_are_found_without_python(spark, small_tables):
+    counts = view_drops.landed_counts(page_stream(spark, small_tables, "video_pages"))
+    plan = view_drops.find_drops(counts)._jdf.queryExecution().analyzed().toString()
+    assert "collect_set" in plan and "python" not in plan.lower() and "pandas" not in plan.lower()
+
+
 def test_finished_hours_and_idle_videos_leave_the_state(spark, tables_dir, scratch):
     land = in_parts(spark, tables_dir, scratch, 4)
     kept = {"files": [], "drops": []}
