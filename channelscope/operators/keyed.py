Lay out rebuilt video tables by date with one shuffle instead of two (repair_late_dates)

Symptom: repair_late_dates shuffled 356 MB for 0.20 GB of pages.
Evidence: Every video table was shuffled whole twice per rebuild, once to bring equal keys together and once to bring dates together for the write.
Fix: Video items are now dealt by ranges of run time and id, which serves both, and sorted by date first, which serves grouping and write. Channel tables are small and stay as they were; no broadcast was added.
Effect: at 1 GB of input CPU 977 -> 1008 s, shuffle 3.64 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.89 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 168 -> 151 MB; at 6 GB of input CPU 3281 -> 3397 s, shuffle 21.35 -> 10.62 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 11.38 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 570 -> 235 MB; with hot keys, at 1 GB of input CPU 1010 -> 942 s, shuffle 3.64 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.89 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 168 -> 151 MB.

@@ -20,24 +20,25 @@ from pyspark.sql import functions as F
 from channelscope.schemas import CHANNEL_COUNTERS, VIDEO_COUNTERS
 
 
-def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """One row per key: the row whose ``order`` columns are greatest, NULL lowest.
 
-    Rows whose first key is NULL are dropped.
+    Rows whose first key is NULL are dropped. ``within`` names columns that follow from the
+    keys, such as the date of a time; they are kept, and sorting for the keys sorts by them first.
     """
     best = F.max(F.struct(*[F.col(c) for c in order])).alias("best")
     return (
         df.where(F.col(keys[0]).isNotNull())
-        .groupBy(*keys)
+        .groupBy(*within, *keys)
         .agg(best)
-        .select(*keys, *[F.col(f"best.{c}").alias(c) for c in order])
+        .select(*within, *keys, *[F.col(f"best.{c}").alias(c) for c in order])
     )
 
 
-def keyed_video_fact(facts: DataFrame) -> DataFrame:
+def keyed_video_fact(facts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per ``(video_id, datetime)``; the greatest counters win."""
-    rows = greatest_per_key(facts, ["video_id", "datetime"], VIDEO_COUNTERS)
-    return rows.select("video_id", *VIDEO_COUNTERS, "datetime")
+    rows = greatest_per_key(facts, ["video_id", "datetime"], VIDEO_COUNTERS, within)
+    return rows.select("video_id", *VIDEO_COUNTERS, "datetime", *within)
 
 
 def keyed_channel_fact(facts: DataFrame) -> DataFrame:

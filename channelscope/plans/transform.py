@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelscope import schemas
@@ -83,15 +83,17 @@ def plain_tables(video_pages: DataFrame, channel_pages: DataFrame) -> dict[str,
     }
 
 
-def by_date(rows: DataFrame) -> DataFrame:
+def by_date(rows: DataFrame, arranged: bool = False) -> DataFrame:
     """Rows with ``snapshot_date``, rebalanced by it for a date-partitioned write.
 
     Without this, every task writes one file per date it holds, so a rebuild of
     the whole archive would write tasks x dates small files. The rebalance lets
     adaptive execution size the write partitions: small dates are coalesced and
-    a heavy date is split into several files.
+    a heavy date is split into several files. Rows that are ``arranged`` by run
+    time already stay where they are.
     """
-    return rows.withColumn("snapshot_date", F.to_date("datetime")).hint("rebalance", "snapshot_date")
+    dated = rows.withColumn("snapshot_date", F.to_date("datetime"))
+    return dated if arranged else dated.hint("rebalance", "snapshot_date")
 
 
 def write_tables(
@@ -233,19 +235,39 @@ def _on_date(pages: DataFrame, run_date: date) -> DataFrame:
     return pages.where(F.to_date(flatten.run_time(pages)) == F.lit(run_date))
 
 
-def snapshot_tables(video_pages: DataFrame, channel_pages: DataFrame) -> dict[str, DataFrame]:
+def _distinct_by_date(rows: DataFrame) -> DataFrame:
+    """Distinct rows of arranged ones with their ``snapshot_date``, found by sorting, so that dates come out in order."""
+    equal = Window.partitionBy("snapshot_date", *rows.columns).orderBy("datetime")
+    return by_date(rows, arranged=True).withColumn("copy", F.row_number().over(equal)).where("copy = 1").drop("copy")
+
+
+def snapshot_tables(video_pages: DataFrame, channel_pages: DataFrame, dated: bool = False) -> dict[str, DataFrame]:
     """The four tables of one batch of pages: keyed facts and stamped dimension history.
 
     The items of each entity are written once and read for both of its tables.
+
+    ``dated`` tables have ``snapshot_date`` and no rows without a run time, and are laid out for a
+    date-partitioned write. Video items are dealt by ranges of run time and id for that: equal keys
+    meet in one task, a task holds few dates, and a heavy date is split by id. So one shuffle serves
+    both the keys and the write. Channel items are few, and combine before their shuffles.
     """
     v = stage(_video_items(video_pages), "snapshot-videos")
     c = stage(_channel_items(channel_pages), "snapshot-channels")
-    return {
-        "videos_fact": keyed.keyed_video_fact(_video_fact_rows(v)),
+    if dated:
+        v = v.where("datetime IS NOT NULL").repartitionByRange("datetime", "video_id")
+    video_facts = _video_fact_rows(v)
+    video_attributes = v.where(F.col("video_id").isNotNull()).select(*VIDEO_DIM_COLUMNS, "datetime")
+    channels = {
         "channels_fact": keyed.keyed_channel_fact(_channel_fact_rows(c)),
-        "videos_dim": v.where(F.col("video_id").isNotNull()).select(*VIDEO_DIM_COLUMNS, "datetime").distinct(),
         "channels_dim": c.where(F.col("channel_id").isNotNull()).select(*CHANNEL_DIM_COLUMNS, "datetime").distinct(),
     }
+    if not dated:
+        return {"videos_fact": keyed.keyed_video_fact(video_facts), "videos_dim": video_attributes.distinct(), **channels}
+    return {
+        "videos_fact": keyed.keyed_video_fact(by_date(video_facts, arranged=True), within=["snapshot_date"]),
+        "videos_dim": _distinct_by_date(video_attributes),
+        **{name: by_date(rows.where("datetime IS NOT NULL")) for name, rows in channels.items()},
+    }
 
 
 def publish_snapshot(batch: dict[str, DataFrame], warehouse_dir: str, run_date: date) -> None:

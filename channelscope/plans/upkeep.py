@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from channelscope import schemas
 from channelscope.operators import flatten
-from channelscope.plans.transform import TABLE_NAMES, by_date, snapshot_tables
+from channelscope.plans.transform import TABLE_NAMES, snapshot_tables
 from channelscope.session import stage, use_utc
 from channelscope.sources import tables, warehouse
 from channelscope.sources.warehouse import PARTITION
@@ -37,9 +37,8 @@ def rebuild_dates(spark: SparkSession, video_pages: DataFrame, channel_pages: Da
     Facts are keyed and dimensions are stamped history, as a daily snapshot builds them. The pages
     must be all that count for their dates.
     """
-    for name, rows in snapshot_tables(video_pages, channel_pages).items():
-        dated = by_date(rows.where("datetime IS NOT NULL"))
-        dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(f"{warehouse_dir}/{name}")
+    for name, rows in snapshot_tables(video_pages, channel_pages, dated=True).items():
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(f"{warehouse_dir}/{name}")
 
 
 def rows_by_date(spark: SparkSession, warehouse_dir: str, dates: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from helpers import bag, write_tables
 
 from channelscope.plans import incremental, upkeep
+from channelscope.plans.transform import snapshot_tables
 from channelscope.sources import tables
 
 DAY = datetime(2026, 9, 1)
@@ -47,6 +48,22 @@ def test_only_dates_with_late_files_are_rebuilt(spark, small_tables, scratch):
     assert all(r["rows_before"] == r["rows_after"] for r in again) and contents(spark, work) == once
 
 
+def test_dated_tables_have_the_same_rows_after_one_shuffle_of_videos(spark, small_tables, scratch):
+    """Made-up pages with repeats, NULL ids and counts, an unreal stamp, and videos whose counts or titles differ within a run."""
+    renamed = {"id": "a", "snippet": {"channelId": "c", "title": None}, "statistics": {"viewCount": "7"}}
+    videos = [page("video_page_1", day, day, video("a"), video("b", None, None), video(None), renamed, {"id": "n"}) for day in (0, 0, 1, 2)]
+    videos += [page("video_page_2", 1, 1, video("a", views="9")), dict(page("video_page_1", 3, 9, video("a")), path="h_20261301000000.json"), page("video_page_3", 4, 4)]
+    channels = [page("channel", day, day, {"id": "c"}, {"id": None}) for day in (0, 0, 1)] + [dict(page("channel", 1, 1, {"id": "c"}), path="h.json")]
+    folder = write_tables(spark, small_tables, scratch, video_pages=videos, channel_pages=channels)
+    pages = tables.video_pages(spark, folder), tables.channel_pages(spark, folder)
+    plain, dated = snapshot_tables(*pages), snapshot_tables(*pages, dated=True)
+    for name, rows in plain.items():
+        expected = [(*r, r["datetime"].date()) for r in rows.collect() if r["datetime"]]
+        assert expected and bag(dated[name].collect()) == bag(expected), name
+    for name in ("videos_fact", "videos_dim"):
+        assert dated[name].select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_unregistered_channels_leave_all_tables(spark, small_tables, scratch):
     videos = [page("video_page_1", d, d, video("a"), video("x", "gone"), video("n", None)) for d in (0, 1)] + [page("video_page_1", 2, 2, video("x", "gone"))]
     channels = [page("channel", 0, 0, {"id": "c"}, {"id": "gone"}, {"id": "C "}), page("channel", 3, 3, {"id": "gone"})]
